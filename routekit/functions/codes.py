@@ -24,9 +24,14 @@ def code(c) -> Column:
     return F.when(v != "", v)
 
 
+def hub_norm(c) -> Column:
+    """Hub codes compare trimmed and upper-cased."""
+    return F.upper(F.trim(_col(c)))
+
+
 def hub_code(c) -> Column:
-    """Hub codes compare trimmed and upper-cased; empty text becomes NULL."""
-    v = F.upper(F.trim(_col(c)))
+    """Hub code trimmed and upper-cased; empty text becomes NULL."""
+    v = hub_norm(c)
     return F.when(v != "", v)
 
 

@@ -10,6 +10,7 @@ selection.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +30,16 @@ def rank_within(df: DataFrame, key: str, order: list[Column], out: str = "seq")
 
     shared_dir(spark)
     sort = [F.col(key).asc(), *order]
+    # Range sampling and the checkpoint both read the input; keep it so it is computed once.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     placed = (
-        df.repartitionByRange(*sort)
+        kept.repartitionByRange(*sort)
         .sortWithinPartitions(*sort)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    kept.unpersist()
     spans = placed.groupBy("_pid", key).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     # One row per (partition, key): a key spans at most as many rows here as there are partitions.
     earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -197,20 +197,24 @@ JOIN shipment_orders o ON o.order_id = a.order_id
 LEFT JOIN hubs h ON h.hub_id = o.hub_id
 """, "route_event_assignments")
 
-RETURN_EVENTS_SQL = view("return_events", """
-SELECT p.route_id, p.manifest_id, p.route_user, p.route_user AS event_user,
-       CAST(NULL AS TIMESTAMP) AS event_ts, h.hub_lat AS lat, h.hub_lon AS lon,
-       'retorno_cdd' AS event_type, 'retorno_cdd' AS event_source
-FROM (
+RETURN_PICKS_SQL = view("return_picks", """
+SELECT route_id, route_user, manifest_id, order_id FROM (
   SELECT route_id, route_user, manifest_id, order_id,
          row_number() OVER (PARTITION BY route_id
                             ORDER BY CASE WHEN event_type = '2' THEN 0 ELSE 1 END, event_ts,
                                      manifest_id, order_id) AS rn
   FROM route_event_assignments
-) p
+) p WHERE rn = 1
+""", "route_event_assignments")
+
+RETURN_EVENTS_SQL = view("return_events", """
+SELECT p.route_id, p.manifest_id, p.route_user, p.route_user AS event_user,
+       CAST(NULL AS TIMESTAMP) AS event_ts, h.hub_lat AS lat, h.hub_lon AS lon,
+       'retorno_cdd' AS event_type, 'retorno_cdd' AS event_source
+FROM return_picks p
 JOIN order_hub_positions h ON h.order_id = p.order_id
-WHERE p.rn = 1 AND h.hub_lat IS NOT NULL AND h.hub_lon IS NOT NULL
-""", "route_event_assignments", "order_hub_positions")
+WHERE h.hub_lat IS NOT NULL AND h.hub_lon IS NOT NULL
+""", "return_picks", "order_hub_positions")
 
 USER_CHECKED_FIELD_EVENTS_SQL = view("user_checked_field_events", """
 SELECT * FROM route_event_assignments WHERE event_user = route_user

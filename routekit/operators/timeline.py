@@ -76,3 +76,9 @@ FROM (
   FROM return_events
 ) rows
 """, "user_checked_field_events", "boundary_events", "active_routes", "return_events")
+
+ROUTE_TIMELINE_PERIOD_SQL = view("route_timeline_period", """
+SELECT * FROM route_timeline
+WHERE route_id IN (SELECT route_id FROM route_headers
+                   WHERE route_date BETWEEN DATE '2025-12-01' AND DATE '2026-02-10')
+""", "route_timeline", "route_headers")

@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routekit.config import DEFAULT, REPORTING_PERIOD, RouteConfig
 from routekit.plans.route_plan import RoutePlan
-from routekit.sources.tables import read_inputs
+from routekit.sources.tables import read_inputs, read_table
+from routekit.operators import analytics as AN
+from routekit.operators import audits as AU
+from routekit.operators import ingest as IN
+from routekit.operators import metrics as ME
 
 
 def plan(spark: SparkSession, source, tickets=None, cfg: RouteConfig = DEFAULT) -> RoutePlan:
@@ -45,3 +49,138 @@ def route_timeline_period(spark: SparkSession, source, tickets=None, start=None,
     """The timeline of routes opened within [start, end] (by opening date); default the reporting period."""
     start, end = (start, end) if start is not None else REPORTING_PERIOD
     return plan(spark, source, tickets, DEFAULT.with_period(start, end)).timeline
+
+
+# -- per-route measures on the timeline ----------------------------------------
+
+
+def gps_audit(spark, source): return ME.gps_audit(plan(spark, source).timeline)
+def route_sla(spark, source): return ME.route_sla(plan(spark, source).timeline)
+def billable_events(spark, source): return ME.billable_events(plan(spark, source).timeline)
+def return_leg(spark, source): return ME.return_leg(plan(spark, source).timeline)
+def route_path_length(spark, source): return ME.route_path_length(plan(spark, source).timeline)
+def gps_speed_anomalies(spark, source): return ME.gps_speed_anomalies(plan(spark, source).timeline)
+def route_stop_gaps(spark, source): return ME.route_stop_gaps(plan(spark, source).timeline)
+
+
+def billing_by_hub_month(spark, source):
+    p = plan(spark, source)
+    return ME.billing_by_hub_month(ME.billable_events(p.timeline), p.route_headers)
+
+
+def longest_return_legs_daily(spark, source):
+    p = plan(spark, source)
+    return ME.longest_return_legs_daily(ME.return_leg(p.timeline), p.route_headers)
+
+
+def cross_hub_returns(spark, source):
+    p = plan(spark, source)
+    return ME.cross_hub_returns(p.active_headers, p.return_events, p.inputs.hubs)
+
+
+# -- analyses of events and routes ---------------------------------------------
+def occurrence_rejection_summary(spark, source):
+    p = plan(spark, source)
+    return AN.occurrence_rejection_summary(p.occurrence_events, p.ticket_days, p.field_events)
+
+
+def ticket_outcomes_by_category(spark, source):
+    return AN.ticket_outcomes_by_category(read_table(spark, source, "tickets"))
+
+
+def late_tickets(spark, source):
+    p = plan(spark, source)
+    return AN.late_tickets(p.inputs.tickets, p.route_orders)
+
+
+def driver_daily_activity(spark, source): return AN.driver_daily_activity(plan(spark, source).user_checked_field_events)
+def hub_daily_deliveries(spark, source): return AN.hub_daily_deliveries(plan(spark, source).field_events_wide)
+def route_kpi_rollup(spark, source): return AN.route_kpi_rollup(plan(spark, source).route_headers)
+def order_attempt_history(spark, source): return AN.order_attempt_history(plan(spark, source).field_events)
+def first_attempt_success(spark, source): return AN.first_attempt_success(plan(spark, source).field_events_wide)
+def overlapping_user_routes(spark, source): return AN.overlapping_user_routes(plan(spark, source).route_headers)
+def top_drivers_weekly(spark, source): return AN.top_drivers_weekly(plan(spark, source).user_checked_field_events)
+def foreign_user_events(spark, source): return AN.foreign_user_events(plan(spark, source).route_event_assignments)
+def events_on_multiple_routes(spark, source): return AN.events_on_multiple_routes(plan(spark, source).route_event_assignments)
+def order_custody_chain(spark, source): return AN.order_custody_chain(plan(spark, source).manifest_orders)
+
+
+def synthetic_only_routes(spark, source):
+    p = plan(spark, source)
+    return AN.synthetic_only_routes(p.active_routes, p.route_stats, p.user_checked_field_events, p.return_events)
+
+
+def unassigned_field_events(spark, source):
+    p = plan(spark, source)
+    return AN.unassigned_field_events(p.field_events, p.route_event_assignments, p.route_orders)
+
+
+def user_route_match_rate(spark, source):
+    p = plan(spark, source)
+    return AN.user_route_match_rate(p.active_routes, p.route_event_assignments)
+
+
+def open_routes(spark, source):
+    p = plan(spark, source)
+    return AN.open_routes(p.inputs.manifests, p.route_orders)
+
+
+def pickup_to_delivery_time(spark, source):
+    p = plan(spark, source)
+    return AN.pickup_to_delivery_time(p.manifest_orders, p.delivery_events, p.eligible_orders)
+
+
+def occurrence_categories_by_hub(spark, source):
+    p = plan(spark, source)
+    return AN.occurrence_categories_by_hub(p.occurrences_wide, p.inputs.tickets)
+
+
+# -- data-quality audits ---------------------------------------------------------
+def orphan_scans(spark, source):
+    return AU.orphan_scans(read_table(spark, source, "scans"), read_table(spark, source, "parcels"))
+
+
+def unscanned_route_parcels(spark, source):
+    return AU.unscanned_route_parcels(read_table(spark, source, "manifests"), read_table(spark, source, "scans"),
+                                      read_table(spark, source, "parcels"))
+
+
+def shared_labels(spark, source):
+    return AU.shared_labels(read_table(spark, source, "parcels"), read_table(spark, source, "parcel_orders"))
+
+
+def multi_order_parcels(spark, source):
+    return AU.multi_order_parcels(read_table(spark, source, "parcels"), read_table(spark, source, "parcel_orders"),
+                                  read_table(spark, source, "shipment_orders"))
+
+
+def duplicate_scans(spark, source): return AU.duplicate_scans(read_table(spark, source, "scans"))
+def duplicate_tickets(spark, source): return AU.duplicate_tickets(read_table(spark, source, "tickets"))
+def zero_position_events(spark, source): return AU.zero_position_events(read_table(spark, source, "manifests"))
+
+
+def manifest_activity_daily(spark, source):
+    return AU.manifest_activity_daily(read_table(spark, source, "manifests"), read_table(spark, source, "scans"))
+
+
+def hub_pickup_volumes(spark, source):
+    p = plan(spark, source)
+    return AU.hub_pickup_volumes(p.inputs.manifests, p.inputs.scans, p.manifest_orders)
+
+
+# -- ingestion -------------------------------------------------------------------
+def ingest_manifests(spark, source): return IN.ingest_manifests(read_table(spark, source, "manifests"))
+def ingest_shipment_orders(spark, source): return IN.ingest_shipment_orders(read_table(spark, source, "shipment_orders"))
+def ingest_scans(spark, source): return IN.ingest_scans(read_table(spark, source, "scans"))
+def ingest_tickets(spark, source, tickets=None):
+    return IN.ingest_tickets(read_table(spark, tickets or source, "tickets"))
+
+
+def ingest_parcel_links(spark, source):
+    return IN.ingest_parcel_links(read_table(spark, source, "parcels"), read_table(spark, source, "parcel_orders"),
+                                  read_table(spark, source, "shipment_orders"))
+
+
+def quarantine_rows(spark, source, tickets=None):
+    i = read_inputs(spark, source, tickets)
+    return IN.quarantine_rows(i.hubs, i.manifests, i.scans, i.parcels, i.parcel_orders, i.shipment_orders, i.tickets)

@@ -44,3 +44,15 @@ def compose(final: str, *deps: str) -> str:
 def query(name: str) -> str:
     """The statement returning view ``name`` itself."""
     return compose(f"SELECT * FROM {name}", name)
+
+
+def load_all() -> None:
+    """Import every module that declares reference views."""
+    import importlib
+
+    for mod in ("orders", "manifests", "tickets", "routes", "timeline", "metrics", "audits", "ingest",
+                "analytics"):
+        try:
+            importlib.import_module(f"routekit.operators.{mod}")
+        except ModuleNotFoundError:
+            pass
