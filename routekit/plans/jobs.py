@@ -184,3 +184,42 @@ def ingest_parcel_links(spark, source):
 def quarantine_rows(spark, source, tickets=None):
     i = read_inputs(spark, source, tickets)
     return IN.quarantine_rows(i.hubs, i.manifests, i.scans, i.parcels, i.parcel_orders, i.shipment_orders, i.tickets)
+
+
+# -- request lists and exports ---------------------------------------------------
+def route_timeline_requested(spark: SparkSession, source, route_ids: DataFrame, tickets=None,
+                             cfg: RouteConfig = DEFAULT) -> DataFrame:
+    """The timeline of the listed routes only; each listed route's rows equal the full run's.
+
+    ``route_ids`` is a DataFrame with a ``route_id`` column of any length;
+    repeats and ids that are not routes are harmless.
+    """
+    return RoutePlan(read_inputs(spark, source, tickets), cfg, routes=route_ids).timeline
+
+
+def timeline_export(spark: SparkSession, source, folder: str | None = None, tickets=None) -> DataFrame:
+    """Write the timeline as CSV with a header into ``folder`` and return it read back.
+
+    Files are clustered by (route_id, seq); the read-back row count is
+    checked against the written one.
+    """
+    from routekit.schemas import TIMELINE
+    from routekit.session import run_dir
+    from routekit.sources.sinks import read_csv, write_csv
+
+    out = folder or run_dir(spark, "timeline_export")
+    tl = route_timeline(spark, source, tickets).checkpoint(eager=True)
+    write_csv(tl, out, cluster_by=("route_id", "seq"))
+    back = read_csv(spark, out, TIMELINE)
+    written, read = tl.count(), back.count()
+    if written != read:
+        raise RuntimeError(f"export of {written} rows read back {read} rows from {out}")
+    return back
+
+
+def write_route_timeline(spark: SparkSession, source, path: str, tickets=None, fmt: str = "parquet") -> DataFrame:
+    """Build the timeline and store it at ``path`` (replacing earlier output), clustered by route and seq."""
+    from routekit.sources.sinks import write_timeline
+
+    write_timeline(route_timeline(spark, source, tickets), path, fmt)
+    return spark.read.parquet(path) if fmt == "parquet" else None

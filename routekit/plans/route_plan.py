@@ -25,9 +25,20 @@ from routekit.sources.tables import Inputs
 
 
 class RoutePlan:
-    def __init__(self, inputs: Inputs, cfg: RouteConfig = DEFAULT):
+    def __init__(self, inputs: Inputs, cfg: RouteConfig = DEFAULT, routes: DataFrame | None = None,
+                 orders: DataFrame | None = None):
+        """``routes`` (a DataFrame with a route_id column) limits the report to those routes.
+
+        The limit is applied to the route-order pairs, before events are
+        fetched, so only orders of listed routes are processed; a listed
+        route's rows are the same as in a full run.
+        """
         self.inputs = inputs
         self.cfg = cfg
+        self.routes = routes
+        # ``orders`` (an order_id column) limits the orders considered; callers pass
+        # every order of the routes they report, so those routes' rows are unchanged.
+        self.orders = orders
 
     def _keep(self, df: DataFrame) -> DataFrame:
         if self.cfg.materialize:
@@ -40,7 +51,10 @@ class RoutePlan:
     # -- orders and manifests -------------------------------------------------
     @cached_property
     def eligible_orders(self) -> DataFrame:
-        return O.eligible_orders(self.inputs.shipment_orders, self.cfg)
+        rows = O.eligible_orders(self.inputs.shipment_orders, self.cfg)
+        if self.orders is not None:
+            rows = rows.join(self.orders.select("order_id").distinct(), "order_id", "left_semi")
+        return rows
 
     @cached_property
     def resolved(self) -> DataFrame:
@@ -56,6 +70,8 @@ class RoutePlan:
         if self.cfg.period_start is not None:
             day = F.to_date("opened_at")
             rows = rows.where(day.between(F.lit(self.cfg.period_start), F.lit(self.cfg.period_end)))
+        if self.routes is not None:
+            rows = rows.join(self.routes.select("route_id").distinct(), "route_id", "left_semi")
         return rows
 
     @cached_property
@@ -64,7 +80,7 @@ class RoutePlan:
 
     @cached_property
     def route_order_ids(self) -> DataFrame:
-        return M.route_order_ids(M.route_orders_wide(self.resolved, self.cfg))
+        return M.route_order_ids(self.route_orders_wide)
 
     @cached_property
     def deliveries_wide(self) -> DataFrame:
