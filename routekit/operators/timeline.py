@@ -82,3 +82,7 @@ SELECT * FROM route_timeline
 WHERE route_id IN (SELECT route_id FROM route_headers
                    WHERE route_date BETWEEN DATE '2025-12-01' AND DATE '2026-02-10')
 """, "route_timeline", "route_headers")
+
+TIMELINE_EXPORT_SQL = view("timeline_export", """
+SELECT * FROM route_timeline
+""", "route_timeline")

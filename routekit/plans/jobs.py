@@ -223,3 +223,37 @@ def write_route_timeline(spark: SparkSession, source, path: str, tickets=None, f
 
     write_timeline(route_timeline(spark, source, tickets), path, fmt)
     return spark.read.parquet(path) if fmt == "parquet" else None
+
+
+# -- graphs, sketches and learned views -------------------------------------------
+def route_handoff_groups(spark, source):
+    from routekit.operators.graph import route_handoff_groups as groups
+
+    return groups(plan(spark, source).route_orders)
+
+
+def approx_distinct_orders_hub_day(spark, source):
+    from routekit.operators.approx import approx_distinct_orders_hub_day as approx
+
+    p = plan(spark, source)
+    return approx(p.inputs.scans, p.inputs.parcels, p.inputs.parcel_orders, p.eligible_orders)
+
+
+def route_duration_quantiles(spark, source):
+    from routekit.operators.approx import route_duration_quantiles as quantiles
+
+    return quantiles(plan(spark, source).route_headers)
+
+
+def delivery_hotspot_clusters(spark, source):
+    from routekit.operators.models import delivery_hotspot_clusters as clusters
+
+    return clusters(plan(spark, source).deliveries_wide)
+
+
+def occurrence_rejection_model(spark, source):
+    """Held-out predictions of the rejection model (the fitted model is not returned here)."""
+    from routekit.operators.models import occurrence_rejection_model as fit
+
+    p = plan(spark, source)
+    return fit(p.occurrences_wide, p.inputs.tickets)[1]

@@ -42,6 +42,9 @@ CSV_OPTIONS = {
     "escape": '"',
     "quote": '"',
     "encoding": "UTF-8",
+    # Keep surrounding blanks: they are part of the values.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
