@@ -38,7 +38,6 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
     "nullValue": "",
-    "emptyValue": '""',
     "escape": '"',
     "quote": '"',
     "encoding": "UTF-8",
@@ -56,7 +55,7 @@ def write_csv(df: DataFrame, path: str, cluster_by: tuple[str, ...] = ()) -> Non
     out = df
     if cluster_by:
         out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
