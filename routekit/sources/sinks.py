@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -58,6 +59,14 @@ def write_csv(df: DataFrame, path: str, cluster_by: tuple[str, ...] = ()) -> Non
     out.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
+# Marks a quoted empty field while reading, so it is told apart from NULL (an unquoted empty field).
+_EMPTY_MARK = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by write_csv back with its schema."""
-    return spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
+    """Read CSV written by write_csv back with its schema: NULL stays NULL, '' stays ''."""
+    raw = (spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).option("mode", "FAILFAST")
+           .schema(schema).csv(path))
+    cols = [F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
+    return raw.select(*cols)
