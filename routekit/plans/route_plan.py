@@ -173,4 +173,6 @@ class RoutePlan:
             R.boundary_events(self.active_headers),
             self.return_events,
         )
-        return TL.sequence_timeline(rows)
+        # Upper bound on each route's rows: its field events plus start, end and return.
+        sizes = self.route_stats.select("route_id", (F.col("event_rows") + 3).alias("n"))
+        return TL.sequence_timeline(rows, sizes, self.cfg.hot_key_share, self.cfg.hot_key_min_rows)
