@@ -3,7 +3,7 @@
 ``RoutePlan`` builds each intermediate result once, as a DataFrame, and every
 report derived from the same inputs reuses those objects.  Nothing is
 collected; with ``cfg.materialize`` the two results that feed many branches
-(the manifest-order relation and the route assignments) are checkpointed to
+(the manifest-order relation and the route assignments) are stored as Parquet in
 the session's shared checkpoint folder, which cuts their lineage so that
 later stages and task retries never recompute the five-table join.
 """
@@ -40,12 +40,11 @@ class RoutePlan:
         # every order of the routes they report, so those routes' rows are unchanged.
         self.orders = orders
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
         if self.cfg.materialize:
-            from routekit.session import shared_dir
+            from routekit.session import store
 
-            shared_dir(df.sparkSession)
-            return df.checkpoint(eager=True)
+            return store(df, name)
         return df
 
     # -- orders and manifests -------------------------------------------------
@@ -58,7 +57,7 @@ class RoutePlan:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return self._keep(M.resolve(self.inputs, self.eligible_orders, self.cfg))
+        return self._keep(M.resolve(self.inputs, self.eligible_orders, self.cfg), "manifest_orders")
 
     @cached_property
     def manifest_orders(self) -> DataFrame:
@@ -114,7 +113,7 @@ class RoutePlan:
     # -- routes -------------------------------------------------------------
     @cached_property
     def assignments_wide(self) -> DataFrame:
-        return self._keep(R.assign_to_routes(self.field_events_wide, self.route_orders_wide))
+        return self._keep(R.assign_to_routes(self.field_events_wide, self.route_orders_wide), "assignments")
 
     @cached_property
     def route_event_assignments(self) -> DataFrame:

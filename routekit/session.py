@@ -48,3 +48,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/routekit/{name}/{uuid.uuid4().hex}"
+
+
+def store(df, name: str):
+    """Write ``df`` as a Parquet table below the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but in a single job (an eager
+    checkpoint computes its last stage twice, once to count and once to write),
+    and the stored table is columnar: later readers that need a few columns or
+    a filter get column pruning and pushed-down predicates on it.  A lost
+    executor costs nothing once the table is written; the files live on the
+    cluster's shared storage, not on any one machine.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)
