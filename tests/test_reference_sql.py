@@ -28,4 +28,4 @@ def test_small(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", ODD)
 def test_odd_rows(spark, data_dir, name):
-    check(spark, f"{data_dir}/../odd" if not data_dir.endswith("testdata") else f"{data_dir}/odd", name)
+    check(spark, f"{data_dir}/odd", name)
