@@ -20,9 +20,24 @@ def _at(kind: str, col: str):
     return F.max(F.when(F.col("event_type") == kind, F.col(col)))
 
 
+def _kinds(timeline: DataFrame, *kinds: str) -> DataFrame:
+    """The timeline rows of the given kinds, one of which every route has (start or end).
+
+    Filtering before the aggregate lets the optimizer drop the sequencing
+    window and the union branches that cannot match, and pushes the kind
+    filter into the scan of stored events.
+    """
+    return timeline.where(F.col("event_type").isin(*kinds))
+
+
+def _routes(timeline: DataFrame) -> DataFrame:
+    """The routes of a timeline, taken from their start rows (one per route)."""
+    return _kinds(timeline, "inicio_35").select("route_id").distinct()
+
+
 def gps_audit(timeline: DataFrame) -> DataFrame:
     """Distance between the position where a route was opened and where it was validated."""
-    pos = timeline.groupBy("route_id").agg(
+    pos = _kinds(timeline, "inicio_35", "fim_35").groupBy("route_id").agg(
         _at("inicio_35", "lat").alias("start_lat"), _at("inicio_35", "lon").alias("start_lon"),
         _at("fim_35", "lat").alias("end_lat"), _at("fim_35", "lon").alias("end_lon"),
     )
@@ -32,7 +47,7 @@ def gps_audit(timeline: DataFrame) -> DataFrame:
 
 def route_sla(timeline: DataFrame) -> DataFrame:
     """Seconds from a route's start to its last delivery (negative when deliveries precede the start)."""
-    t = timeline.groupBy("route_id").agg(
+    t = _kinds(timeline, "inicio_35", "2").groupBy("route_id").agg(
         _at("inicio_35", "event_ts").alias("start_ts"), _at("2", "event_ts").alias("last_delivery_ts"))
     return t.withColumn("sla_seconds", seconds_between("start_ts", "last_delivery_ts"))
 
@@ -48,7 +63,7 @@ def billable_events(timeline: DataFrame) -> DataFrame:
     counts = events.groupBy("route_id").agg(
         F.count(F.when(F.col("event_type") == "2", 1)).alias("deliveries"),
         F.count(F.when(F.col("event_type") == "25", 1)).alias("occurrences"))
-    routes = timeline.select("route_id").distinct()
+    routes = _routes(timeline)
     return (routes.join(counts, "route_id", "left")
             .select("route_id", F.coalesce("deliveries", F.lit(0)).alias("deliveries"),
                     F.coalesce("occurrences", F.lit(0)).alias("occurrences"))
@@ -57,7 +72,7 @@ def billable_events(timeline: DataFrame) -> DataFrame:
 
 def return_leg(timeline: DataFrame) -> DataFrame:
     """Distance from the validation position to the hub the route returns to."""
-    pos = timeline.groupBy("route_id").agg(
+    pos = _kinds(timeline, "fim_35", "retorno_cdd").groupBy("route_id").agg(
         _at("fim_35", "lat").alias("end_lat"), _at("fim_35", "lon").alias("end_lon"),
         _at("retorno_cdd", "lat").alias("hub_lat"), _at("retorno_cdd", "lon").alias("hub_lon"))
     return pos.withColumn("distance_m", haversine_m(F.col("end_lat"), F.col("end_lon"),
@@ -89,7 +104,7 @@ def route_path_length(timeline: DataFrame) -> DataFrame:
         "route_id", haversine_m(F.col("lat"), F.col("lon"), F.col("next_lat"), F.col("next_lon")).alias("_d"))
     per_route = legs.groupBy("route_id").agg(F.sum("_d").alias("_path"))
     points = pts.groupBy("route_id").agg(F.count(F.lit(1)).alias("points"))
-    routes = timeline.select("route_id").distinct()
+    routes = _routes(timeline)
     return (routes.join(points, "route_id", "left").join(per_route, "route_id", "left")
             .select("route_id", F.coalesce("points", F.lit(0)).alias("points"),
                     F.coalesce("_path", F.lit(0.0)).alias("path_m")))
@@ -117,7 +132,7 @@ def route_stop_gaps(timeline: DataFrame) -> DataFrame:
         "route_id", "seq", seconds_between("event_ts", "next_event_ts").alias("_gap"))
     best = gaps.groupBy("route_id").agg(F.max(F.struct(F.col("_gap"), (-F.col("seq")).alias("_neg"))).alias("_b"))
     counts = timed.groupBy("route_id").agg(F.count(F.lit(1)).alias("timed_rows"))
-    routes = timeline.select("route_id").distinct()
+    routes = _routes(timeline)
     return (routes.join(counts, "route_id", "left").join(best, "route_id", "left")
             .select("route_id", F.coalesce("timed_rows", F.lit(0)).alias("timed_rows"),
                     F.col("_b._gap").alias("max_gap_seconds"), (-F.col("_b._neg")).alias("gap_after_seq")))
