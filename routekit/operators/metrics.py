@@ -125,10 +125,15 @@ def gps_speed_anomalies(timeline: DataFrame, min_distance_m: float = 1000.0,
 
 
 def route_stop_gaps(timeline: DataFrame) -> DataFrame:
-    """Longest idle time between consecutive timed rows of each route, and where it starts."""
-    timed = rank_within(timeline.where(F.col("event_ts").isNotNull()).select("route_id", "seq", "event_ts"),
-                        "route_id", [F.col("seq").asc()], "_k")
-    gaps = next_row(timed, "route_id", "_k", ["event_ts"]).select(
+    """Longest idle time between consecutive timed rows of each route, and where it starts.
+
+    The timeline orders rows without a time last, so a route's timed rows
+    are exactly seq 1..m and consecutive timed rows are consecutive seq
+    values: the pairs come from one join on (route_id, seq + 1), with no
+    renumbering.
+    """
+    timed = timeline.where(F.col("event_ts").isNotNull()).select("route_id", "seq", "event_ts")
+    gaps = next_row(timed, "route_id", "seq", ["event_ts"]).select(
         "route_id", "seq", seconds_between("event_ts", "next_event_ts").alias("_gap"))
     best = gaps.groupBy("route_id").agg(F.max(F.struct(F.col("_gap"), (-F.col("seq")).alias("_neg"))).alias("_b"))
     counts = timed.groupBy("route_id").agg(F.count(F.lit(1)).alias("timed_rows"))
