@@ -35,7 +35,7 @@ class RouteConfig:
     # Keys with fewer rows than this never need splitting: one task handles them.
     hot_key_min_rows: int = 100_000
     salt_buckets: int = 32
-    # Checkpoint the intermediates that feed several branches (the manifest-order
+    # Store the intermediates that feed several branches (the manifest-order
     # relation and the route assignments), so each is computed once per job.
     materialize: bool = True
     extra: dict = field(default_factory=dict, compare=False)

@@ -4,7 +4,7 @@
 report derived from the same inputs reuses those objects.  Nothing is
 collected; with ``cfg.materialize`` the two results that feed many branches
 (the manifest-order relation and the route assignments) are stored as Parquet in
-the session's shared checkpoint folder, which cuts their lineage so that
+the folder the session names in spark.checkpoint.dir, which cuts their lineage so that
 later stages and task retries never recompute the five-table join.
 """
 
