@@ -6,43 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routekit.config import DEFAULT, RouteConfig
+from routekit.operators.components import connected_components
 from routekit.operators.skew import hot_keys, salted_join
 from routekit.sqlref import view
 
 
-def route_handoff_groups(route_orders: DataFrame, cfg: RouteConfig = DEFAULT, max_iterations: int = 100) -> DataFrame:
+def route_handoff_groups(route_orders: DataFrame, cfg: RouteConfig = DEFAULT) -> DataFrame:
     """Connected components of the route graph, where routes sharing an order are linked.
 
-    Minimum-label propagation over the bipartite route-order graph: each
-    round, every order takes the least label of its routes and every route
-    the least label of its orders, followed by one pointer jump (a route
-    adopts its label's label).  Labels are always route ids of the same
-    component, so the fixed point labels each route with its component's
-    least route id.  Each round is a few joins and aggregations; the labels
-    are checkpointed every round, and the loop stops when no label changes.
-    Routes carrying many orders (a consolidation route) are salted in the
-    route-keyed join.
+    Every route of an order is linked to the least of them, which joins the
+    same routes as linking all pairs would, with one link per row.  A group is
+    named by its least route; a route that shares no order is a group of one.
     """
-    edges = route_orders.select("route_id", "order_id").distinct().checkpoint(eager=True)
-    hot = hot_keys(edges.select("route_id"), "route_id", cfg.hot_key_share, cfg.hot_key_min_rows)
-    labels = edges.select("route_id").distinct().withColumn("label", F.col("route_id")).checkpoint(eager=True)
-    for _ in range(max_iterations):
-        with_label = salted_join(edges, labels, "route_id", hot, cfg.salt_buckets, salt_cols=["order_id"])
-        order_label = with_label.groupBy("order_id").agg(F.min("label").alias("_ol"))
-        route_label = (edges.join(order_label, "order_id").groupBy("route_id").agg(F.min("_ol").alias("_rl")))
-        stepped = (labels.join(route_label, "route_id", "left")
-                   .select("route_id", F.least("label", F.coalesce("_rl", "label")).alias("label")))
-        # Pointer jump: many routes share the label of a large group, so salt that key too.
-        jump = stepped.select(F.col("route_id").alias("label"), F.col("label").alias("_ll"))
-        busy = hot_keys(stepped.select("label"), "label", cfg.hot_key_share, cfg.hot_key_min_rows)
-        new = (salted_join(stepped, jump, "label", busy, cfg.salt_buckets, salt_cols=["route_id"], how="left")
-               .select("route_id", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-               .checkpoint(eager=True))
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "route_id").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+    rides = route_orders.select("route_id", "order_id").distinct()
+    first = rides.groupBy("order_id").agg(F.min("route_id").alias("first_route"))
+    groups = connected_components(rides.join(first, "order_id"), "route_id", "first_route")
+    labels = (rides.select("route_id").distinct().join(groups, F.col("route_id") == F.col("node"), "left")
+              .select("route_id", F.coalesce("component", "route_id").alias("label")).checkpoint(eager=True))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     big = hot_keys(labels.select("label"), "label", cfg.hot_key_share, cfg.hot_key_min_rows)
     return (salted_join(labels, sizes, "label", big, cfg.salt_buckets, salt_cols=["route_id"])

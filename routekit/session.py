@@ -38,9 +38,13 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
         value = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    if not value:
+        # A session may also name it through setCheckpointDir(), which adds a folder of its own below it.
+        value = current
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for stored tables")
-    if spark.sparkContext.getCheckpointDir() is None:
+    if current is None:
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
