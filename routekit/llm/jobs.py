@@ -6,10 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routekit.llm import pieces, token_files
+from routekit.llm import language_model, pieces, token_files
 from routekit.session import run_dir
 
 END_ID = 2
+# A seventh of the documents, chosen by their id, stays out of training.
+TRAINING = "crc32(cast(doc_id as string)) % 7 <> 2"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,6 +28,11 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnRenamed("id", "doc_id")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model trained on the others' words."""
+    return language_model.score_texts(_table(spark, folder, "documents"), TRAINING)
+
+
 def token_output(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as binary token files and list its documents as read back from them."""
     shards = token_files.write_token_files(_table(spark, folder, "documents"), run_dir(spark, "token_files"),
