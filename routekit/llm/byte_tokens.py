@@ -6,26 +6,27 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 
 # White space as Unicode defines it; Python's \s also takes four control characters.
 BLANK = "\t\n\x0b\x0c\r \x85\xa0  -     　"
-# Distinct words a task remembers; beyond that it starts anew, so memory stays bounded.
-REMEMBERED_WORDS = 200_000
+LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+# Distinct words a task remembers; beyond that it forgets those not in use, so memory stays bounded.
+REMEMBERED_WORDS = 500_000
 
 
 class ByteTokens:
     """Ids of texts, encoding each distinct word once.
 
-    Byte-level BPE never merges from a visible character into white space, so
-    a text can be cut there and the ids of the parts joined: white space
-    together with the word after it.  Most words repeat, so the library sees
-    only a small part of the text.
+    Byte-level BPE never merges from a visible character into white space, nor
+    from a letter into a full stop or comma, so a text can be cut there and
+    the ids of the parts joined.  White space stays with the word after it.
+    Most words repeat, so the library sees only a small part of the text.
     """
 
-    WORDS = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
+    WORDS = re.compile(f" ?[{LATIN}]+(?=[ .,\n]|\\Z)|[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -38,8 +39,9 @@ class ByteTokens:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         split = [self.WORDS.findall(t) for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(set(chain.from_iterable(split)).difference(self.known))
+            # Keep what the current texts use: mostly frequent words.
+            self.known = {w: self.known[w] for w in set(chain.from_iterable(split)) if w in self.known}
+        new = list(set(filterfalse(self.known.__contains__, chain.from_iterable(split))))
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
             for word, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
