@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from routekit.llm.rows import chunks
+from routekit.llm.rows import chunks, unwrapped, wrapped
 from routekit.operators.components import connected_components
 from routekit.session import store
 
@@ -186,3 +186,20 @@ def near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int, id_
     named = placed.join(names, "component").select("fingerprint", "component_id")
     return (prints.join(named, "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def drop_near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int, id_column: str = "doc_id",
+                         text_column: str = "text") -> DataFrame:
+    """One document of each group of ``near_duplicates``: that with the least id, NULL last, of equal ids that with the least text hash.
+
+    Rows that repeat both id and text count as one document, of which one row stays.
+    """
+    key = F.xxhash64(F.col(f"`{id_column}`"), F.col(f"`{text_column}`"))
+    rows = documents.select(key.alias("key"), F.col(f"`{text_column}`").alias("text"), F.col(f"`{id_column}`").alias("doc_id"))
+    found = near_duplicates(rows, shingle_words, max_bits, "key")
+    ids = documents.select(key.alias("doc_id"), F.col(f"`{id_column}`").alias("id"))
+    best = (found.join(ids, "doc_id").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", F.col("doc_id").alias("key"))).alias("best"))
+            .select("best.key"))
+    kept = wrapped(documents, key=key).join(best, "key", "left_semi")
+    return unwrapped(kept.dropDuplicates(["key"]))
