@@ -166,7 +166,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10, id_column
                     F.coalesce(F.expr(is_query), F.lit(False)).alias("asks")))
     drawn = rows.select("v").orderBy(F.xxhash64("vec_id", F.lit(plan.seed)), "vec_id").limit(plan.sample).collect()
     dimensions = len(drawn[0].v) if drawn else 0
-    hashes = fit(np.array([r.v for r in drawn if len(r.v) == dimensions]).reshape(-1, dimensions), k, plan)
+    sample = [r.v for r in drawn if len(r.v) == dimensions]
+    hashes = fit(np.array(sample, dtype=float).reshape(len(sample), dimensions), k, plan)
     shared = vectors.sparkSession.sparkContext.broadcast(hashes)
     schema = "bucket bigint, tab int, asks boolean, id bigint, v array<float>"
     single = vectors.schema[vector_column].dataType.elementType.simpleString() == "float"

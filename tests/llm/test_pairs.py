@@ -79,7 +79,7 @@ def test_close_lines_equal_all_pairs(spark, edits):
     table = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(lines)], "place bigint, line string, length int")
     got = [(r.earlier, r.later) for r in line_dedup.close_lines(table, edits).collect()]
     want = [(i, j) for j in range(len(lines)) for i in range(j) if edit_distance(lines[i], lines[j]) <= edits]
-    assert sorted(got) == want
+    assert sorted(got) == sorted(want)
 
 
 def test_repeated_lines_leave_the_corpus_once(spark):
