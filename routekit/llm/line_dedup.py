@@ -5,6 +5,10 @@ least one segment occurs unchanged in the other, close to its own place.  So
 lines are indexed by their segments, and every line looks up those parts of
 itself where a segment of an equally long or slightly shorter line could stand.
 Lines that meet there are compared by edit distance.
+
+Many lines may share a segment, as copies of a text with other words changed
+do.  So before their texts are fetched, lines must also agree in which letters
+occur an odd number of times: one edit changes that for two letters at most.
 """
 
 from __future__ import annotations
@@ -70,7 +74,7 @@ def within_edits(pairs: DataFrame, a: str, b: str, edits: int) -> DataFrame:
     # From the cell on the diagonal to the last one of the first text.
     side = " + ".join(f"""if({i} < size(x) - size(y), (shiftright(s.up, {k + i}) & 1) - (shiftright(s.down, {k + i}) & 1), 0)
         - if({i} < size(y) - size(x), (shiftright(s.up, {k - 1 - i}) & 1) - (shiftright(s.down, {k - 1 - i}) & 1), 0)""" for i in range(k)) or "0"
-    near = f"""transform(array(struct(filter(split(a, ''), c -> c <> '') AS x, filter(split(b, ''), c -> c <> '') AS y)), t ->
+    near = f"""transform(array(struct(filter(split(c.a, ''), s -> s <> '') AS x, filter(split(c.b, ''), s -> s <> '') AS y)), t ->
       transform(array(t.x), x -> transform(array(t.y), y -> CASE
         WHEN abs(size(x) - size(y)) > {k} THEN false
         WHEN size(x) = 0 OR size(y) = 0 THEN true
@@ -83,11 +87,12 @@ def within_edits(pairs: DataFrame, a: str, b: str, edits: int) -> DataFrame:
               shiftright(d, 1) & grows AS down,
               s.cost + 1 - (shiftright(d, {k}) & 1) AS cost))[0])[0],
           s -> s.cost + {side} <= {k}) END)[0])[0])[0]"""
-    start = pairs.withColumn("start", F.expr(_shared_start(a, b)))
-    rest = start.withColumn("a", F.expr(f"reverse(substring({a}, start + 1))")).withColumn("b", F.expr(f"reverse(substring({b}, start + 1))"))
-    end = rest.withColumn("start", F.expr(_shared_start("a", "b")))
-    cut = end.withColumn("a", F.expr("substring(a, start + 1)")).withColumn("b", F.expr("substring(b, start + 1)"))
-    return cut.where(F.expr(near)).drop("start", "a", "b")
+    # The reversed texts without their shared start, then without what was their shared end.
+    cut = f"""transform(array({_shared_start(a, b)}), n ->
+      transform(array(struct(reverse(substring({a}, n + 1)) AS a, reverse(substring({b}, n + 1)) AS b)), r ->
+      transform(array({_shared_start("r.a", "r.b")}), m ->
+        struct(substring(r.a, m + 1) AS a, substring(r.b, m + 1) AS b))[0])[0])[0]"""
+    return pairs.where(F.expr(f"transform(array({cut}), c -> {near})[0]"))
 
 
 PLACES = 10**12  # lines a document may have; the place of a line is doc_id * PLACES + its number
@@ -101,15 +106,24 @@ def _lines(documents: DataFrame, id_column: str, text_column: str, min_chars: in
             .withColumn("place", F.expr(f"CAST(doc_id AS DECIMAL(19,0)) * {PLACES} + line_no").cast("decimal(38,0)")))
 
 
+LETTERS = " etaoinshrdlucm,."
+
+
+def described(lines: DataFrame) -> DataFrame:
+    """Adds length, odd (which of some frequent letters occur an odd number of times), and h and g, two hashes that stand for the line."""
+    odd = " | ".join(f"shiftleft((octet_length(line) - octet_length(replace(line, '{c}', ''))) & 1, {i})" for i, c in enumerate(LETTERS))
+    return lines.withColumns({"length": F.length("line"), "odd": F.expr(odd), "h": F.xxhash64("line"), "g": F.xxhash64(F.lit(1), "line")})
+
+
 def close_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs (later, earlier) of the places of different lines within ``edits`` edits; ``lines`` has place, line, length."""
-    index = lines.select("place", F.explode(index_keys(edits)).alias("key"))
-    probe = lines.select(F.col("place").alias("other"), F.explode(probe_keys(edits)).alias("key"))
-    met = probe.join(index, "key").where("place <> other").select(F.greatest("place", "other").alias("later"), F.least("place", "other").alias("earlier")).distinct()
-    text = lines.select("place", "line")
-    both = (met.join(text.withColumnsRenamed({"place": "later", "line": "later_line"}), "later")
-            .join(text.withColumnsRenamed({"place": "earlier", "line": "earlier_line"}), "earlier"))
-    return within_edits(both, "later_line", "earlier_line", edits).select("later", "earlier")
+    """Pairs (later, earlier) of the places of different lines within ``edits`` edits; ``lines`` comes from ``described``."""
+    index = lines.select("h", "odd", F.explode(index_keys(edits)).alias("key"))
+    probe = lines.select(F.col("h").alias("other"), F.col("odd").alias("other_odd"), F.explode(probe_keys(edits)).alias("key"))
+    met = (probe.join(index, "key").where(f"h <> other AND bit_count(odd ^ other_odd) <= {2 * edits}")
+           .select(F.greatest("h", "other").alias("a"), F.least("h", "other").alias("b")).distinct())
+    text = [lines.select(F.col("h").alias(c), F.col("place").alias(f"{c}_place"), F.col("line").alias(f"{c}_line")) for c in ("a", "b")]
+    both = within_edits(met.join(text[0], "a").join(text[1], "b"), "a_line", "b_line", edits)
+    return both.select(F.greatest("a_place", "b_place").alias("later"), F.least("a_place", "b_place").alias("earlier"))
 
 
 def repeated_lines(documents: DataFrame, edits: int = 1, min_chars: int = 16, id_column: str = "doc_id",
@@ -126,17 +140,14 @@ def repeated_lines(documents: DataFrame, edits: int = 1, min_chars: int = 16, id
     no repeat.  ``doc`` tells rows with the same id and different texts apart.
     """
     found = _lines(documents, id_column, text_column, min_chars)
-    # Two independent hashes stand for a line where its text is not needed.
-    same = [F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g")]
-    distinct = store(found.groupBy("line").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n"))
-                     .select("place", "line", "n", F.length("line").alias("length"), *same), "lines")
+    distinct = store(described(found.groupBy("line").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n"))), "lines")
     links = store(close_lines(distinct, edits), "line_links")
     degree = (links.select(F.explode(F.array("later", "earlier")).alias("place")).groupBy("place").agg(F.count(F.lit(1)).alias("n_links")))
     groups = connected_components(links, "later", "earlier").join(degree, F.col("node") == F.col("place")).drop("place")
     classes = (distinct.select("place", "n", "h", "g").join(groups, F.col("place") == F.col("node"), "left")
                .where("n > 1 OR node IS NOT NULL")
                .select("h", "g", F.coalesce("component", "place").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
-    return (found.select("doc", "doc_id", "line_no", "place", *same).join(classes, ["h", "g"])
+    return (found.select("doc", "doc_id", "line_no", "place", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g")).join(classes, ["h", "g"])
             .select("doc", "doc_id", "line_no", F.expr(f"bigint(floor(class / {PLACES}))").alias("class_doc"),
                     F.expr(f"int(pmod(class, {PLACES}))").alias("class_line"), "n_links", (F.col("place") == F.col("class")).alias("kept")))
 
