@@ -1,14 +1,30 @@
-"""Cleans and packs a document corpus in five stages, each stored before the next one reads it."""
+"""Cleans and packs a document corpus in five stages, each stored before the next one reads it.
+
+As a stage starts, what the one before stored for its own use is deleted.
+"""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routekit.llm import importance, line_dedup, packing, quality_rules, simhash
 from routekit.llm.jobs import MAX_BITS, SHINGLE_WORDS
-from routekit.session import store
+from routekit.session import release_stored, store, stored
+
+
+# Tables that the last stage stored for its own use.
+_left: list[str] = []
+
+
+def _apply(operator: Callable[..., DataFrame], docs: DataFrame, *arguments) -> DataFrame:
+    release_stored(docs.sparkSession, _left, keep=docs)
+    before = set(stored)
+    found = operator(docs, *arguments)
+    _left[:] = [path for path in stored if path not in before]
+    return found
 
 
 def _labels(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -17,27 +33,27 @@ def _labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a sample following known good ones keeps."""
-    return importance.resample(docs, _labels(spark, sf_dir))
+    return _apply(importance.resample, docs, _labels(spark, sf_dir))
 
 
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.keep_good(docs, _labels(spark, sf_dir))
+    return _apply(quality_rules.keep_good, docs, _labels(spark, sf_dir))
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines that stand elsewhere in the corpus before."""
-    return line_dedup.drop_repeated_lines(docs)
+    return _apply(line_dedup.drop_repeated_lines, docs)
 
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return simhash.drop_near_duplicates(docs, SHINGLE_WORDS, MAX_BITS)
+    return _apply(simhash.drop_near_duplicates, docs, SHINGLE_WORDS, MAX_BITS)
 
 
 def batch_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every remaining document's tokens in training batches."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return _apply(packing.pack, docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [

@@ -14,7 +14,7 @@ import numpy as np
 BLANK = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 # Distinct words a task remembers; beyond that it forgets those not in use, so memory stays bounded.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 
 class ByteTokens:

@@ -18,6 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ class Resampling:
     # Expected counts below this say little: the ratio of such a slot stays near one.
     prior: float = 20.0
     seed: int = 11
-    remembered_words: int = 500_000
+    remembered_words: int = 200_000
 
 
 class _Hashes(dict):
@@ -62,6 +63,8 @@ class Slots:
             counts.append(len(found))
         one = np.array(words, dtype=np.uint64)
         pair = (one * np.uint64(0x9E3779B1) + np.roll(one, -1)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(33)
+        if not len(one):
+            return np.zeros(0, dtype=np.int64), np.zeros(len(texts), dtype=np.int64)
         ends = np.cumsum(counts, dtype=np.int64)
         both = np.empty(2 * len(one), dtype=np.int64)
         both[::2], both[1::2] = one % np.uint64(self.size.slots), pair % np.uint64(self.size.slots)
@@ -70,8 +73,24 @@ class Slots:
         return both, 2 * np.r_[0, ends[:-1]].astype(np.int64)
 
 
-def slot_ratios(texts: DataFrame, size: Resampling) -> np.ndarray:
-    """Log of each slot's probability in good text over that in raw text; ``texts`` has columns text and label.
+@dataclass(frozen=True)
+class Examples:
+    """Labelled ids in ascending order, each BAD or GOOD."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+
+    def of(self, ids: pa.Array) -> np.ndarray:
+        """The label of each id; 0 where there is none."""
+        if not len(self.ids):
+            return np.zeros(len(ids), dtype=np.int64)
+        wanted = ids.fill_null(-1 << 63).to_numpy(zero_copy_only=False)
+        at = np.minimum(np.searchsorted(self.ids, wanted), len(self.ids) - 1)
+        return np.where(self.ids[at] == wanted, self.labels[at], 0)
+
+
+def slot_ratios(texts: DataFrame, examples: Broadcast, size: Resampling) -> np.ndarray:
+    """Log of each slot's probability in good text over that in raw text; ``texts`` has columns id and text.
 
     A text to be scored must not have taught the models, so one occurrence is
     left out: row 0 is for texts without a label, row 1 for bad and row 2 for
@@ -82,9 +101,10 @@ def slot_ratios(texts: DataFrame, size: Resampling) -> np.ndarray:
         counts = np.zeros((2, size.slots), dtype=np.int64)
         slots = Slots(size)
         for batch in chunks(batches):
-            found, starts = slots.of(batch.column("text").to_pylist())
+            labels = examples.value.of(batch.column("id"))
+            found, starts = slots.of(batch.column("text").filter(pa.array(labels > 0)).to_pylist())
             counts[0] += np.bincount(found, minlength=size.slots)
-            good = np.repeat(batch.column("label").to_numpy() == GOOD, np.diff(np.r_[starts, len(found)]))
+            good = np.repeat(labels[labels > 0] == GOOD, np.diff(np.r_[starts, len(found)]))
             counts[1] += np.bincount(found[good], minlength=size.slots)
         at = np.flatnonzero(counts[0])
         yield pa.RecordBatch.from_pydict({"slot": pa.array(at, pa.int64()), "n": pa.array(counts[0][at], pa.int64()),
@@ -135,37 +155,24 @@ def weigh(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     known = (labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(size.examples).toPandas().sort_values("doc_id"))
     session = documents.sparkSession.sparkContext
-    examples = session.broadcast((known["doc_id"].to_numpy(dtype=np.int64), np.where(known["quality"] == 1, GOOD, BAD)))
-
-    @F.arrow_udf("int")
-    def label_of(ids: pa.Array) -> pa.Array:
-        names, labels = examples.value
-        found = np.zeros(len(ids), dtype=np.int32)
-        if len(names):
-            wanted = ids.fill_null(-1 << 63).to_numpy(zero_copy_only=False)
-            at = np.minimum(np.searchsorted(names, wanted), len(names) - 1)
-            found = np.where(names[at] == wanted, labels[at], 0).astype(np.int32)
-        return pa.array(found)
-
-    key, text = F.col(f"`{id_column}`"), F.col(f"`{text_column}`")
-    label = label_of(key.cast("bigint"))
-    ratios = slot_ratios(documents.select(text.cast("binary").alias("text"), label.alias("label")).where("label > 0"), size)
-    shared = session.broadcast(ratios)
+    examples = session.broadcast(Examples(known["doc_id"].to_numpy(dtype=np.int64), np.where(known["quality"] == 1, GOOD, BAD)))
+    key, text = F.col(f"`{id_column}`").cast("bigint"), F.col(f"`{text_column}`")
+    shared = session.broadcast(slot_ratios(documents.select(key.alias("id"), text.cast("binary").alias("text")), examples, size))
 
     @F.arrow_udf("double")
     def log_weight(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         slots = Slots(size)
-        for texts, labels in parts:
+        for ids, texts in parts:
             sums = []
-            for part in chunks([pa.RecordBatch.from_arrays([texts, labels], names=["text", "label"])]):
+            for part in chunks([pa.RecordBatch.from_arrays([ids, texts], names=["id", "text"])]):
                 found, starts = slots.of(part.column("text").to_pylist())
-                example = np.repeat(part.column("label").to_numpy(), np.diff(np.r_[starts, len(found)]))
-                total = np.r_[0.0, np.cumsum(shared.value[example, found])]
+                label = np.repeat(examples.value.of(part.column("id")), np.diff(np.r_[starts, len(found)]))
+                total = np.r_[0.0, np.cumsum(shared.value[label, found])]
                 sums.append(total[np.r_[starts[1:], len(found)]] - total[starts])
             yield pa.array(np.concatenate(sums) if sums else [], pa.float64())
 
     chance = (F.pmod(F.xxhash64(F.lit(size.seed), key, text), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    weighed = store(wrapped(documents, log_weight=log_weight(text.cast("binary"), label), noise=-F.log(-F.log(chance))), "weights")
+    weighed = store(wrapped(documents, log_weight=log_weight(key, text.cast("binary")), noise=-F.log(-F.log(chance))), "weights")
     weighed = weighed.withColumn("rank_key", F.col("log_weight") + F.col("noise"))
     looks_good = weighed.agg(F.sum(F.exp(F.least("log_weight", F.lit(0.0))))).first()[0]
     if looks_good is None:

@@ -151,7 +151,7 @@ def piece_round_trip(documents: DataFrame, model_file: str, id_column: str = "do
     sentencepiece library for models that keep texts as they are and add a
     leading space.  A NULL text counts as empty and has the end id only; ids
     may be NULL or repeated.  ``model_file`` must exist on every executor.
-    Each task holds one batch of about 8 MB of text.
+    Each task holds one batch of about 4 MB of text.
     """
     kind = documents.schema[id_column].dataType.simpleString()
     return _apply(documents, model_file, id_column, text_column, f"id {kind}, ids array<int>, decoded string",

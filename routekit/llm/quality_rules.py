@@ -42,6 +42,7 @@ aggregate(
   (s, p) -> struct(s.n + least(3L, p - s.last) AS n, p AS last),
   s -> s.n))[0])[0])[0] END"""
 
+BROADCAST_STRATA = 10_000
 LINES = f"filter(split(text, '\\n'), l -> l RLIKE r'[^{BLANKS}]')"
 
 
@@ -144,7 +145,10 @@ def judge(documents: DataFrame, labels: DataFrame, stratum: str = "lang", id_col
     cutoffs = certified_cutoffs(values.join(known, "doc_id", "left"), guarantee)
     limits = cutoffs.groupBy("stratum").agg(
         *[F.max(F.when(F.col("signal") == s, F.col("cutoff"))).alias(f"max_{s}") for s in SIGNALS])
-    judged = counted.withColumn("stratum", F.coalesce(F.col(f"{ROW}.`{stratum}`").cast("string"), F.lit(""))).join(limits, "stratum", "left")
+    limits = store(limits, "limits")
+    # A few strata fit into every task, so documents need not move; more are joined like any table.
+    small = F.broadcast(limits) if limits.count() <= BROADCAST_STRATA else limits
+    judged = counted.withColumn("stratum", F.coalesce(F.col(f"{ROW}.`{stratum}`").cast("string"), F.lit(""))).join(small, "stratum", "left")
     over = " OR ".join(f"coalesce({e} > max_{s}, false)" for s, e in SIGNALS.items())
     return judged.select(ROW, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          base_failed().alias("base_failed"), (~base_failed() & ~F.expr(over)).alias("kept"))

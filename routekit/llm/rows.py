@@ -28,7 +28,7 @@ def unwrapped(table: DataFrame, *more: Column) -> DataFrame:
     return table.select(f"{ROW}.*", *more)
 
 
-def chunks(batches: Iterator[pa.RecordBatch], text: str = "text", max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def chunks(batches: Iterator[pa.RecordBatch], text: str = "text", max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches where the texts reach about ``max_bytes``, so that memory follows bytes, not rows.
 
     A text is never cut: one longer than that makes a batch of its own or ends one.
