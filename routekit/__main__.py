@@ -12,7 +12,7 @@ import argparse
 import inspect
 
 from routekit.plans import jobs
-from routekit.session import build_session
+from routekit.session import build_session, release_stored, stored
 from routekit.sources.sinks import write_csv, write_table, write_timeline
 
 
@@ -32,16 +32,17 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     ap.add_argument("--master")
     a = ap.parse_args(argv)
+    if a.tickets and "tickets" not in inspect.signature(getattr(jobs, a.report)).parameters:
+        ap.error(f"{a.report} reads no tickets")
     spark = build_session(a.master)
-    fn = getattr(jobs, a.report)
-    df = fn(spark, a.input, tickets=a.tickets) if a.tickets and "tickets" in inspect.signature(fn).parameters \
-        else fn(spark, a.input)
+    df = getattr(jobs, a.report)(spark, a.input, **({"tickets": a.tickets} if a.tickets else {}))
     if a.report.startswith("route_timeline"):
         write_timeline(df, a.output, a.format)
     elif a.format == "csv":
         write_csv(df, a.output)
     else:
         write_table(df, a.output)
+    release_stored(spark, list(stored))
 
 
 if __name__ == "__main__":

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: exact timestamps without zone, AQE re-planning
 # with skew splitting, and cleanup of checkpoint files that are no longer used.
@@ -54,6 +54,10 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/routekit/{name}/{uuid.uuid4().hex}"
 
 
+# Folders of the tables that store() wrote in this process and that are not released yet.
+stored: list[str] = []
+
+
 def store(df, name: str):
     """Write ``df`` as a Parquet table below the shared folder and read it back.
 
@@ -66,4 +70,17 @@ def store(df, name: str):
     """
     path = run_dir(df.sparkSession, name)
     df.write.mode("error").parquet(path)
+    stored.append(path)
     return df.sparkSession.read.parquet(path)
+
+
+def release_stored(spark: SparkSession, paths: list[str], keep: DataFrame | None = None) -> None:
+    """Delete tables that ``store`` wrote in this process, except those that ``keep`` reads.
+
+    Call it once a job's result is written: frames that still read such tables fail afterwards.
+    """
+    read = keep.inputFiles() if keep is not None else []
+    for path in [p for p in paths if p in stored and not any(p in file for file in read)]:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        stored.remove(path)

@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import duckdb
 import pandas as pd
 
+TABLES = ["hubs", "shipment_orders", "parcels", "parcel_orders", "manifests", "scans", "tickets"]
+
 
 def _cell(v):
     if v is None or v is pd.NaT or v is pd.NA:
@@ -54,3 +57,10 @@ def diff(a: pd.DataFrame, b: pd.DataFrame, limit: int = 5) -> str | None:
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
     return f"rows differ ({len(ra)} vs {len(rb)}); only left: {only_a}; only right: {only_b}"
+
+
+def duck_over(folder: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    return con

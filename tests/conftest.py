@@ -2,15 +2,11 @@ import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-TABLES = ["hubs", "shipment_orders", "parcels", "parcel_orders", "manifests", "scans", "tickets"]
-
-
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -34,13 +30,6 @@ def spark():
     yield session
 
 
-def duck_over(folder: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con
-
-
 @pytest.fixture
 def scratch(spark) -> str:
     """A fresh folder below the session's checkpoint folder."""

@@ -112,7 +112,7 @@ def test_hotspot_clusters_match_numpy_lloyd(spark):
 
 
 def test_approx_distinct_within_tolerance(spark, data_dir):
-    from conftest import duck_over
+    from compare import duck_over
     from routekit.plans import jobs
 
     folder = f"{data_dir}/sf0.01"

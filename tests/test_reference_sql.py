@@ -3,7 +3,6 @@
 import pytest
 
 import compare
-from conftest import duck_over
 from routekit import sqlref
 from routekit.plans import jobs
 
@@ -17,7 +16,7 @@ ODD = ["eligible_orders", "manifest_orders", "route_orders", "field_events", "ro
 
 def check(spark, folder, name):
     got = getattr(jobs, name)(spark, folder).toPandas()
-    want = duck_over(folder).execute(sqlref.query(name)).df()
+    want = compare.duck_over(folder).execute(sqlref.query(name)).df()
     assert compare.diff(got, want) is None
 
 
