@@ -395,3 +395,52 @@ JOIN tickets t ON t.order_id = o.order_id AND t.created_at IS NOT NULL AND CAST(
 JOIN shipment_orders so ON so.order_id = o.order_id
 GROUP BY 1, 2
 """, "occurrence_events")
+
+
+def delivery_confirmation_check(eligible: DataFrame, manifest_orders: DataFrame) -> DataFrame:
+    """Confirmed orders against delivery manifests: matched, confirmed without a delivery, or delivered without confirmation."""
+    delivered = (manifest_orders.where(F.col("activity") == "2").groupBy("order_id")
+                 .agg(F.count(F.lit(1)).alias("deliveries"), F.min("opened_at").alias("first_delivery_at")))
+    both = eligible.join(delivered, "order_id", "left").where(F.col("confirmed") | F.col("deliveries").isNotNull())
+    outcome = (F.when(~F.col("confirmed"), "not_confirmed").when(F.col("deliveries").isNull(), "no_delivery").otherwise("matched"))
+    return both.select("order_id", "hub_id", "confirmed_at", F.coalesce("deliveries", F.lit(0)).alias("deliveries"),
+                       "first_delivery_at", outcome.alias("outcome"))
+
+
+DELIVERY_CONFIRMATION_CHECK_SQL = view("delivery_confirmation_check", """
+SELECT e.order_id, any_value(e.hub_id) AS hub_id, any_value(e.confirmed_at) AS confirmed_at,
+       count(m.manifest_id) AS deliveries, min(m.opened_at) AS first_delivery_at,
+       CASE WHEN NOT any_value(e.confirmed) THEN 'not_confirmed' WHEN count(m.manifest_id) = 0 THEN 'no_delivery'
+            ELSE 'matched' END AS outcome
+FROM eligible_orders e LEFT JOIN manifest_orders m ON m.order_id = e.order_id AND m.activity = '2'
+GROUP BY e.order_id HAVING any_value(e.confirmed) OR count(m.manifest_id) > 0
+""", "eligible_orders", "manifest_orders")
+
+
+def unaccounted_orders(route_orders: DataFrame, manifest_orders: DataFrame) -> DataFrame:
+    """Orders of closed routes without a delivery or failed attempt during the route, and the next manifest they were on.
+
+    An order meets all its manifests once, and one aggregate answers both questions.
+    """
+    seen = manifest_orders.select("order_id", "manifest_id", "activity", F.col("opened_at").alias("seen_at"))
+    during = F.col("activity").isin("2", "25") & F.col("seen_at").between(F.col("opened_at"), F.col("closed_at"))
+    later = F.when(F.col("seen_at") > F.col("closed_at"), F.struct("seen_at", "manifest_id", "activity"))
+    found = (route_orders.where("closed_at IS NOT NULL").join(seen, "order_id", "left")
+             .groupBy("route_id", "order_id", "route_user", "closed_at")
+             .agg(F.max(F.coalesce(during, F.lit(False))).alias("accounted"), F.min(later).alias("next")))
+    return found.where("NOT accounted").select(
+        "route_id", "order_id", "route_user", "closed_at", F.col("next.manifest_id").alias("next_manifest_id"),
+        F.col("next.activity").alias("next_activity"), F.col("next.seen_at").alias("next_opened_at"))
+
+
+UNACCOUNTED_ORDERS_SQL = view("unaccounted_orders", """
+SELECT r.route_id, r.order_id, r.route_user, r.closed_at, n.manifest_id AS next_manifest_id,
+       n.activity AS next_activity, n.opened_at AS next_opened_at
+FROM route_orders r
+LEFT JOIN (SELECT r.route_id, m.*, row_number() OVER (PARTITION BY r.route_id, r.order_id ORDER BY m.opened_at, m.manifest_id) AS k
+           FROM route_orders r JOIN manifest_orders m ON m.order_id = r.order_id AND m.opened_at > r.closed_at) n
+  ON n.route_id = r.route_id AND n.order_id = r.order_id AND n.k = 1
+WHERE r.closed_at IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM manifest_orders m WHERE m.order_id = r.order_id AND m.activity IN ('2', '25')
+     AND m.opened_at BETWEEN r.opened_at AND r.closed_at)
+""", "route_orders", "manifest_orders")

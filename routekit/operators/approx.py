@@ -12,24 +12,16 @@ from routekit.sqlref import view
 
 
 def approx_distinct_orders_hub_day(scans: DataFrame, parcels: DataFrame, parcel_orders: DataFrame,
-                                   eligible: DataFrame, rsd: float = 0.01, exact_below: int = 10000) -> DataFrame:
-    """Distinct eligible orders scanned per order hub and scan day, from HyperLogLog++ sketches.
-
-    Sketches combine map-side, so large groups never need a distinct
-    shuffle; with rsd 0.01 their error stays far inside 5%.  In the small
-    range a sketch can lose a value or two to register collisions, which is
-    a large relative error, so groups estimated below ``exact_below`` are
-    recounted exactly from their own rows only.
+                                   eligible: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """Distinct eligible orders scanned per order hub and scan day, from HyperLogLog sketches.
+
+    Sketches combine map-side, so no group needs a distinct shuffle.  With
+    2**14 registers the error stays near one percent, and small groups are exact.
     """
     read = scans.where(F.col("scanned") == 1).select("label", F.to_date("scanned_at").alias("day")).distinct()
     lo = label_orders(parcels, parcel_orders, eligible).select("label", "order_id", "hub_id")
-    pairs = read.join(lo, "label").select("hub_id", "day", "order_id")
-    est = pairs.groupBy("hub_id", "day").agg(F.approx_count_distinct("order_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("hub_id", "day")
-    exact = (pairs.join(small, ["hub_id", "day"], "left_semi").distinct()
-             .groupBy("hub_id", "day").agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, ["hub_id", "day"], "left")
-            .select("hub_id", "day", F.coalesce("_exact", "_est").alias("orders")))
+    return (read.join(lo, "label").groupBy("hub_id", "day")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_registers)).alias("orders")))
 
 
 def route_duration_quantiles(headers: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -79,6 +79,19 @@ def return_leg(timeline: DataFrame) -> DataFrame:
                                                     F.col("hub_lat"), F.col("hub_lon")))
 
 
+def hub_return_compliance(timeline: DataFrame, radius_m: float = 5000.0) -> DataFrame:
+    """Whether each route with a return row was closed within ``radius_m`` of the hub it returns to; NULL without a position."""
+    returning = _kinds(timeline, "retorno_cdd").select("route_id").distinct()
+    return (return_leg(timeline).join(returning, "route_id", "left_semi")
+            .select("route_id", "distance_m", (F.col("distance_m") <= radius_m).alias("within_radius")))
+
+
+HUB_RETURN_COMPLIANCE_SQL = view("hub_return_compliance", """
+SELECT route_id, distance_m, distance_m <= 5000 AS within_radius FROM return_leg
+WHERE route_id IN (SELECT route_id FROM route_timeline WHERE event_type = 'retorno_cdd')
+""", "return_leg", "route_timeline")
+
+
 def billing_by_hub_month(billable: DataFrame, headers: DataFrame) -> DataFrame:
     """Billable counts per normalised origin hub and month of the route's opening."""
     h = headers.select("route_id", hub_norm("origin_hub").alias("origin_hub"),

@@ -29,18 +29,20 @@ def _nearest(points: DataFrame, centers: DataFrame) -> DataFrame:
     dist = F.transform("_c", lambda c: F.struct(
         (F.pow(c["clat"] - F.col("lat"), 2) + F.pow((c["clon"] - F.col("lon")) * scale, 2)).alias("d"),
         c["cluster"].alias("cluster")))
-    return (points.join(F.broadcast(per_hub), "hub_id")
+    return (points.join(per_hub, "hub_id")
             .withColumn("cluster", F.array_min(dist)["cluster"]).drop("_c"))
 
 
-def delivery_hotspot_clusters(deliveries_wide: DataFrame, k: int = 6, iterations: int = 12) -> DataFrame:
+SETTLED_DEGREES = 1e-6
+
+
+def delivery_hotspot_clusters(deliveries_wide: DataFrame, k: int = 6) -> DataFrame:
     """Per order hub, k-means clusters of delivery positions as service areas.
 
     Lloyd's algorithm on DataFrames: start from the k points of each hub
     with the smallest hash of (manifest, order) (deterministic), then
-    alternate nearest-centre assignment and per-cluster averaging.  Centres
-    (hubs x k rows) are the only broadcast data; points are never gathered
-    per hub.  Returns one row per (hub_id, cluster) with the centre, the
+    alternate nearest-centre assignment and per-cluster averaging until no
+    centre moves by more than about a decimetre.  Points are never gathered per hub.  Returns one row per (hub_id, cluster) with the centre, the
     number of deliveries and their mean and maximum distance to the centre.
     """
     pts = delivery_points(deliveries_wide).checkpoint(eager=True)
@@ -48,10 +50,14 @@ def delivery_hotspot_clusters(deliveries_wide: DataFrame, k: int = 6, iterations
     centers = (top_k(seeded, ["hub_id"], [F.col("_h").asc(), F.col("manifest_id"), F.col("order_id")], k,
                      rank_col="cluster", tiebreak="manifest_id")
                .select("hub_id", F.col("cluster").cast("int").alias("cluster"), "lat", "lon")).checkpoint(eager=True)
-    for _ in range(iterations):
-        assigned = _nearest(pts, centers)
-        centers = (assigned.groupBy("hub_id", "cluster")
-                   .agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))).checkpoint(eager=True)
+    moved = True
+    while moved:
+        found = (_nearest(pts, centers).groupBy("hub_id", "cluster")
+                 .agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))).checkpoint(eager=True)
+        before = centers.select("hub_id", "cluster", F.col("lat").alias("old_lat"), F.col("lon").alias("old_lon"))
+        moved = not found.join(before, ["hub_id", "cluster"]).where(
+            f"greatest(abs(lat - old_lat), abs(lon - old_lon)) > {SETTLED_DEGREES}").isEmpty()
+        centers = found
     assigned = _nearest(pts, centers)
     c = centers.select("hub_id", "cluster", F.col("lat").alias("center_lat"), F.col("lon").alias("center_lon"))
     d = assigned.join(c, ["hub_id", "cluster"]).withColumn(

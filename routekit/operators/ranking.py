@@ -78,24 +78,17 @@ def top_k(df: DataFrame, group: list[str], order: list[Column], k: int, rank_col
     return stage1.withColumn(rank_col, F.row_number().over(w2)).where(F.col(rank_col) <= k)
 
 
-def number_within(df: DataFrame, key: str, order: list[Column], sizes: DataFrame, share: float,
-                  min_rows: int, out: str = "seq") -> DataFrame:
-    """Number rows 1..n within each key, choosing per key between a window and rank_within.
-
-    ``sizes`` holds (key, n) with an upper bound on each key's row count.
-    Keys holding more than ``share`` of all rows and more than ``min_rows``
-    rows (at most 1 / share keys, a bounded broadcast) are numbered with
-    rank_within; all others, each small enough for one task, with a plain
-    window.  When no key is that large, only the window runs.
+def number_within(df: DataFrame, key: str, time: str, order: list[Column], out: str = "seq") -> DataFrame:
+    """Number rows 1..n within each key in ``order``, which must begin with ``time`` (NULL last).
+
+    Rows are numbered within (key, hour), and the rows of earlier hours are
+    added.  So a key that collects events for months is spread over its hours.
     """
-    # One small aggregate decides whether any key needs the distributed path.
-    stats = sizes.agg(F.sum("n").alias("total"), F.max("n").alias("biggest")).first()
-    w = Window.partitionBy(key).orderBy(*order)
-    limit = max(min_rows, share * (stats.total or 0))
-    if stats.biggest is None or stats.biggest <= limit:
-        return df.withColumn(out, F.row_number().over(w).cast("bigint"))
-    hot = sizes.where(F.col("n") > F.lit(limit)).select(key).checkpoint(eager=True)
-    flag = F.broadcast(hot)
-    cold = df.join(flag, key, "left_anti").withColumn(out, F.row_number().over(w).cast("bigint"))
-    big = rank_within(df.join(flag, key, "left_semi"), key, order, out)
-    return cold.unionByName(big)
+    hours = df.withColumn("_hour", F.date_trunc("hour", time))
+    within = F.row_number().over(Window.partitionBy(key, "_hour").orderBy(*order))
+    earlier = Window.partitionBy(key).orderBy(F.col("_hour").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    before = (hours.groupBy(key, "_hour").agg(F.count(F.lit(1)).alias("_n"))
+              .select(F.col(key).alias("_key"), F.col("_hour").alias("_at"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    same = (F.col(key) == F.col("_key")) & F.col("_hour").eqNullSafe(F.col("_at"))
+    return (hours.withColumn("_within", within).join(before, same)
+            .withColumn(out, (F.col("_before") + F.col("_within")).cast("bigint")).drop("_hour", "_key", "_at", "_before", "_within"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routekit.functions.time import kind_rank
-from routekit.operators.ranking import number_within, rank_within
+from routekit.operators.ranking import number_within
 from routekit.schemas import TIMELINE_COLUMNS
 from routekit.sqlref import view
 
@@ -43,21 +43,9 @@ def timeline_order() -> list:
     ]
 
 
-def sequence_timeline(rows: DataFrame, sizes: DataFrame | None = None, share: float = 1e-4,
-                      min_rows: int = 100_000) -> DataFrame:
-    """Number each route's rows from 1 in timeline order and fix the column order.
-
-    A consolidation route that stays open for months can collect a large
-    share of all events.  With ``sizes`` (route_id, n: an upper bound on
-    each route's rows), such routes are numbered by the distributed
-    rank_within and all others by a window; without it every route is
-    numbered by rank_within.
-    """
-    if sizes is None:
-        numbered = rank_within(rows, "route_id", timeline_order(), "seq")
-    else:
-        numbered = number_within(rows, "route_id", timeline_order(), sizes, share, min_rows, "seq")
-    return numbered.select(*TIMELINE_COLUMNS)
+def sequence_timeline(rows: DataFrame) -> DataFrame:
+    """Number each route's rows from 1 in timeline order and fix the column order."""
+    return number_within(rows, "route_id", "event_ts", timeline_order()).select(*TIMELINE_COLUMNS)
 
 
 ROUTE_TIMELINE_SQL = view("route_timeline", """

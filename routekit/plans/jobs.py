@@ -27,17 +27,17 @@ def manifest_orders(spark, source): return plan(spark, source).manifest_orders
 def route_orders(spark, source): return plan(spark, source).route_orders
 def delivery_events(spark, source): return plan(spark, source).delivery_events
 def occurrence_events(spark, source): return plan(spark, source).occurrence_events
-def ticket_days(spark, source): return plan(spark, source).ticket_days
-def field_events(spark, source): return plan(spark, source).field_events
-def route_event_assignments(spark, source): return plan(spark, source).route_event_assignments
+def ticket_days(spark, source, tickets=None): return plan(spark, source, tickets).ticket_days
+def field_events(spark, source, tickets=None): return plan(spark, source, tickets).field_events
+def route_event_assignments(spark, source, tickets=None): return plan(spark, source, tickets).route_event_assignments
 def route_headers(spark, source): return plan(spark, source).route_headers
 def boundary_events(spark, source): return plan(spark, source).boundary_events
-def route_event_counts(spark, source): return plan(spark, source).route_event_counts
-def active_routes(spark, source): return plan(spark, source).active_routes
-def routes_without_events(spark, source): return plan(spark, source).routes_without_events
-def order_hub_positions(spark, source): return plan(spark, source).order_hub_positions
-def return_events(spark, source): return plan(spark, source).return_events
-def user_checked_field_events(spark, source): return plan(spark, source).user_checked_field_events
+def route_event_counts(spark, source, tickets=None): return plan(spark, source, tickets).route_event_counts
+def active_routes(spark, source, tickets=None): return plan(spark, source, tickets).active_routes
+def routes_without_events(spark, source, tickets=None): return plan(spark, source, tickets).routes_without_events
+def order_hub_positions(spark, source, tickets=None): return plan(spark, source, tickets).order_hub_positions
+def return_events(spark, source, tickets=None): return plan(spark, source, tickets).return_events
+def user_checked_field_events(spark, source, tickets=None): return plan(spark, source, tickets).user_checked_field_events
 
 
 def route_timeline(spark: SparkSession, source, tickets=None, cfg: RouteConfig = DEFAULT) -> DataFrame:
@@ -54,69 +54,72 @@ def route_timeline_period(spark: SparkSession, source, tickets=None, start=None,
 # -- per-route measures on the timeline ----------------------------------------
 
 
-def gps_audit(spark, source): return ME.gps_audit(plan(spark, source).timeline)
-def route_sla(spark, source): return ME.route_sla(plan(spark, source).timeline)
-def billable_events(spark, source): return ME.billable_events(plan(spark, source).timeline)
-def return_leg(spark, source): return ME.return_leg(plan(spark, source).timeline)
-def route_path_length(spark, source): return ME.route_path_length(plan(spark, source).timeline)
-def gps_speed_anomalies(spark, source): return ME.gps_speed_anomalies(plan(spark, source).timeline)
-def route_stop_gaps(spark, source): return ME.route_stop_gaps(plan(spark, source).timeline)
+def gps_audit(spark, source, tickets=None): return ME.gps_audit(plan(spark, source, tickets).timeline)
+def route_sla(spark, source, tickets=None): return ME.route_sla(plan(spark, source, tickets).timeline)
+def billable_events(spark, source, tickets=None): return ME.billable_events(plan(spark, source, tickets).timeline)
+def return_leg(spark, source, tickets=None): return ME.return_leg(plan(spark, source, tickets).timeline)
+def route_path_length(spark, source, tickets=None): return ME.route_path_length(plan(spark, source, tickets).timeline)
+def gps_speed_anomalies(spark, source, tickets=None): return ME.gps_speed_anomalies(plan(spark, source, tickets).timeline)
+def route_stop_gaps(spark, source, tickets=None): return ME.route_stop_gaps(plan(spark, source, tickets).timeline)
 
 
-def billing_by_hub_month(spark, source):
-    p = plan(spark, source)
+def billing_by_hub_month(spark, source, tickets=None):
+    p = plan(spark, source, tickets)
     return ME.billing_by_hub_month(ME.billable_events(p.timeline), p.route_headers)
 
 
-def longest_return_legs_daily(spark, source):
-    p = plan(spark, source)
+def longest_return_legs_daily(spark, source, tickets=None):
+    p = plan(spark, source, tickets)
     return ME.longest_return_legs_daily(ME.return_leg(p.timeline), p.route_headers)
 
 
-def cross_hub_returns(spark, source):
-    p = plan(spark, source)
+def cross_hub_returns(spark, source, tickets=None):
+    p = plan(spark, source, tickets)
     return ME.cross_hub_returns(p.active_headers, p.return_events, p.inputs.hubs)
 
 
+def hub_return_compliance(spark, source, tickets=None): return ME.hub_return_compliance(plan(spark, source, tickets).timeline)
+
+
 # -- analyses of events and routes ---------------------------------------------
-def occurrence_rejection_summary(spark, source):
-    p = plan(spark, source)
+def occurrence_rejection_summary(spark, source, tickets=None):
+    p = plan(spark, source, tickets)
     return AN.occurrence_rejection_summary(p.occurrence_events, p.ticket_days, p.field_events)
 
 
-def ticket_outcomes_by_category(spark, source):
-    return AN.ticket_outcomes_by_category(read_table(spark, source, "tickets"))
+def ticket_outcomes_by_category(spark, source, tickets=None):
+    return AN.ticket_outcomes_by_category(read_table(spark, tickets or source, "tickets"))
 
 
-def late_tickets(spark, source):
-    p = plan(spark, source)
+def late_tickets(spark, source, tickets=None):
+    p = plan(spark, source, tickets)
     return AN.late_tickets(p.inputs.tickets, p.route_orders)
 
 
-def driver_daily_activity(spark, source): return AN.driver_daily_activity(plan(spark, source).user_checked_field_events)
-def hub_daily_deliveries(spark, source): return AN.hub_daily_deliveries(plan(spark, source).field_events_wide)
+def driver_daily_activity(spark, source, tickets=None): return AN.driver_daily_activity(plan(spark, source, tickets).user_checked_field_events)
+def hub_daily_deliveries(spark, source, tickets=None): return AN.hub_daily_deliveries(plan(spark, source, tickets).field_events_wide)
 def route_kpi_rollup(spark, source): return AN.route_kpi_rollup(plan(spark, source).route_headers)
-def order_attempt_history(spark, source): return AN.order_attempt_history(plan(spark, source).field_events)
-def first_attempt_success(spark, source): return AN.first_attempt_success(plan(spark, source).field_events_wide)
+def order_attempt_history(spark, source, tickets=None): return AN.order_attempt_history(plan(spark, source, tickets).field_events)
+def first_attempt_success(spark, source, tickets=None): return AN.first_attempt_success(plan(spark, source, tickets).field_events_wide)
 def overlapping_user_routes(spark, source): return AN.overlapping_user_routes(plan(spark, source).route_headers)
-def top_drivers_weekly(spark, source): return AN.top_drivers_weekly(plan(spark, source).user_checked_field_events)
-def foreign_user_events(spark, source): return AN.foreign_user_events(plan(spark, source).route_event_assignments)
-def events_on_multiple_routes(spark, source): return AN.events_on_multiple_routes(plan(spark, source).route_event_assignments)
+def top_drivers_weekly(spark, source, tickets=None): return AN.top_drivers_weekly(plan(spark, source, tickets).user_checked_field_events)
+def foreign_user_events(spark, source, tickets=None): return AN.foreign_user_events(plan(spark, source, tickets).route_event_assignments)
+def events_on_multiple_routes(spark, source, tickets=None): return AN.events_on_multiple_routes(plan(spark, source, tickets).route_event_assignments)
 def order_custody_chain(spark, source): return AN.order_custody_chain(plan(spark, source).manifest_orders)
 
 
-def synthetic_only_routes(spark, source):
-    p = plan(spark, source)
+def synthetic_only_routes(spark, source, tickets=None):
+    p = plan(spark, source, tickets)
     return AN.synthetic_only_routes(p.active_routes, p.route_stats, p.user_checked_field_events, p.return_events)
 
 
-def unassigned_field_events(spark, source):
-    p = plan(spark, source)
+def unassigned_field_events(spark, source, tickets=None):
+    p = plan(spark, source, tickets)
     return AN.unassigned_field_events(p.field_events, p.route_event_assignments, p.route_orders)
 
 
-def user_route_match_rate(spark, source):
-    p = plan(spark, source)
+def user_route_match_rate(spark, source, tickets=None):
+    p = plan(spark, source, tickets)
     return AN.user_route_match_rate(p.active_routes, p.route_event_assignments)
 
 
@@ -130,8 +133,8 @@ def pickup_to_delivery_time(spark, source):
     return AN.pickup_to_delivery_time(p.manifest_orders, p.delivery_events, p.eligible_orders)
 
 
-def occurrence_categories_by_hub(spark, source):
-    p = plan(spark, source)
+def occurrence_categories_by_hub(spark, source, tickets=None):
+    p = plan(spark, source, tickets)
     return AN.occurrence_categories_by_hub(p.occurrences_wide, p.inputs.tickets)
 
 
@@ -155,7 +158,7 @@ def multi_order_parcels(spark, source):
 
 
 def duplicate_scans(spark, source): return AU.duplicate_scans(read_table(spark, source, "scans"))
-def duplicate_tickets(spark, source): return AU.duplicate_tickets(read_table(spark, source, "tickets"))
+def duplicate_tickets(spark, source, tickets=None): return AU.duplicate_tickets(read_table(spark, tickets or source, "tickets"))
 def zero_position_events(spark, source): return AU.zero_position_events(read_table(spark, source, "manifests"))
 
 
@@ -168,6 +171,16 @@ def hub_pickup_volumes(spark, source):
     return AU.hub_pickup_volumes(p.inputs.manifests, p.inputs.scans, p.manifest_orders)
 
 
+def delivery_confirmation_check(spark, source):
+    p = plan(spark, source)
+    return AN.delivery_confirmation_check(p.eligible_orders, p.manifest_orders)
+
+
+def unaccounted_orders(spark, source):
+    p = plan(spark, source)
+    return AN.unaccounted_orders(p.route_orders, p.manifest_orders)
+
+
 # -- ingestion -------------------------------------------------------------------
 def ingest_manifests(spark, source): return IN.ingest_manifests(read_table(spark, source, "manifests"))
 def ingest_shipment_orders(spark, source): return IN.ingest_shipment_orders(read_table(spark, source, "shipment_orders"))
@@ -251,9 +264,9 @@ def delivery_hotspot_clusters(spark, source):
     return clusters(plan(spark, source).deliveries_wide)
 
 
-def occurrence_rejection_model(spark, source):
+def occurrence_rejection_model(spark, source, tickets=None):
     """Held-out predictions of the rejection model (the fitted model is not returned here)."""
     from routekit.operators.models import occurrence_rejection_model as fit
 
-    p = plan(spark, source)
+    p = plan(spark, source, tickets)
     return fit(p.occurrences_wide, p.inputs.tickets)[1]

@@ -65,7 +65,7 @@ _EMPTY_MARK = "\u0001"
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by write_csv back with its schema: NULL stays NULL, '' stays ''."""
-    raw = (spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).option("mode", "FAILFAST")
+    raw = (spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).option("multiLine", "true").option("mode", "FAILFAST")
            .schema(schema).csv(path))
     cols = [F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
             if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]

@@ -34,7 +34,9 @@ class VersionedTable:
     def log(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def _log_rows(self) -> list:

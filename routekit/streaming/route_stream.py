@@ -58,7 +58,9 @@ class RouteReportStream:
             empty = self.static.as_dict()[name].limit(0)
             try:
                 frames[name] = self.spark.read.schema(empty.schema).parquet(self._raw_path(name)).select(*empty.columns)
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 frames[name] = empty
         return self.static.replace(**frames)
 

@@ -38,7 +38,9 @@ class TicketReconciliationStream:
         try:
             arrived = self.spark.read.schema(base.schema).parquet(f"{self.state_dir}/raw").select(*base.columns)
             return base.unionByName(arrived)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return base
 
     def initialise(self) -> None:

@@ -8,9 +8,9 @@ from routekit.sources.store import VersionedTable
 
 
 def tricky_rows():
-    # Made-up values with separators, quotes, accents, blanks and NULLs.
+    # Made-up values with separators, quotes, a line break, accents, blanks and NULLs.
     return [
-        (dt.date(2026, 1, 10), 'CD0,1 ', "R\"1", "usuário", 1, "M,1", 7, dt.datetime(2026, 1, 10, 8, 0, 1), " u ",
+        (dt.date(2026, 1, 10), 'CD0,1 ', "R\"1", "usuá\nrio", 1, "M,1", 7, dt.datetime(2026, 1, 10, 8, 0, 1), " u ",
          -23.123456789012, -46.5, "2", "entrega", None, 1),
         (None, None, "R2", None, None, "", None, None, "", 0.1 + 0.2, None, "retorno_cdd", "retorno_cdd", 0, 2),
     ]

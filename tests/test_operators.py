@@ -94,20 +94,20 @@ def test_hotspot_clusters_match_numpy_lloyd(spark):
             cx, cy = rnd.choice([(-23.0, -46.0), (-23.3, -46.4), (-22.8, -46.9)])
             rows.append((h, f"M{h}_{i}", i, cx + rnd.gauss(0, 0.02), cy + rnd.gauss(0, 0.02)))
     df = spark.createDataFrame(rows, "hub_id long, manifest_id string, order_id long, lat double, lon double")
-    got = delivery_hotspot_clusters(df, k=3, iterations=5).toPandas()
+    got = delivery_hotspot_clusters(df, k=3).toPandas()
     seeds = (df.withColumn("_h", F.xxhash64("manifest_id", "order_id")).toPandas())
     for h in (1, 2):
         pts = seeds[seeds.hub_id == h].sort_values(["_h", "manifest_id", "order_id"])
         c = pts[["lat", "lon"]].values[:3].copy()
         xy = pts[["lat", "lon"]].values
-        for _ in range(5):
+        for _ in range(100):
             scale = np.cos(np.radians(xy[:, 0]))[:, None]
             d = (c[None, :, 0] - xy[:, None, 0]) ** 2 + ((c[None, :, 1] - xy[:, None, 1]) * scale) ** 2
             lab = d.argmin(axis=1)
             c = np.array([xy[lab == j].mean(axis=0) for j in range(3)])
         mine = got[got.hub_id == h].sort_values("center_lat")[["center_lat", "center_lon"]].values
         ref = c[np.argsort(c[:, 0])]
-        assert np.allclose(mine, ref, atol=1e-9)
+        assert np.allclose(mine, ref, atol=1e-5)
         assert got[got.hub_id == h].deliveries.sum() == 120
 
 
