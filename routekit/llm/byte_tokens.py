@@ -1,7 +1,8 @@
-"""Byte-level BPE ids of whole texts, through the tokenizers library."""
+"""Byte-level BPE of whole texts: ids through the tokenizers library, and plain token counts through tiktoken."""
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from collections.abc import Iterator
@@ -54,3 +55,41 @@ class ByteTokens:
 def byte_tokens(tokenizer_file: str) -> ByteTokens:
     """The encoder of this Python worker."""
     return ByteTokens(tokenizer_file)
+
+
+class TokenCounts:
+    """Number of tokens of whole texts, for a vocabulary stored as ranks (one base64 token and its rank a line).
+
+    Strings of special tokens count as ordinary text.
+    """
+
+    PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"
+    LONG_BLANKS = re.compile(f"[{BLANK}]{{1000,}}")
+    # The library's matcher gives up on blank runs of several hundred thousand characters; shorter texts hold none.
+    SAFE_LENGTH = 50_000
+
+    def __init__(self, rank_file: str):
+        import tiktoken
+
+        with open(rank_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def parts(self, text: str) -> Iterator[str]:
+        """The text, cut before the last character of each long blank run, where a token always begins."""
+        start = 0
+        if len(text) > self.SAFE_LENGTH:
+            for run in self.LONG_BLANKS.finditer(text):
+                if run.end() < len(text):
+                    yield text[start:run.end() - 1]
+                    start = run.end() - 1
+        yield text[start:]
+
+    def count(self, text: str) -> int:
+        return sum(len(self.encoding.encode_ordinary(part)) for part in self.parts(text))
+
+
+@lru_cache(maxsize=1)
+def token_counts(rank_file: str) -> TokenCounts:
+    """The counter of this Python worker."""
+    return TokenCounts(rank_file)

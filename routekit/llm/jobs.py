@@ -69,7 +69,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in batches of little padding."""
-    return packing.pack(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return packing.pack(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:

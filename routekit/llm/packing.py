@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routekit.llm.byte_tokens import byte_tokens
+from routekit.llm.byte_tokens import token_counts
 from routekit.llm.rows import chunks
 from routekit.session import store
 
@@ -51,18 +51,17 @@ def best_borders(counts: np.ndarray, buckets: int) -> list[int]:
     return lengths[sorted(set(borders))].tolist()
 
 
-def sequences(documents: DataFrame, tokenizer_file: str, context: int, id_column: str, text_column: str) -> DataFrame:
+def sequences(documents: DataFrame, rank_file: str, context: int, id_column: str, text_column: str) -> DataFrame:
     """(doc_id, start, n_tokens, block, place): spans of at most ``context`` tokens, numbered by length within a task."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_tokens(tokenizer_file)
+        counter = token_counts(rank_file)
         block = TaskContext.get().partitionId()
         before: Counter = Counter()
         for batch in chunks(batches):
             names, starts, lengths, places = [], [], [], []
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for name, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode_batch(texts)):
-                total = len(ids) // 4 + 1  # one more ends the text
+            for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                total = counter.count(text or "") + 1  # one more ends the text
                 for start in range(0, total, context):
                     n = min(context, total - start)
                     names.append(name)
@@ -80,12 +79,12 @@ def sequences(documents: DataFrame, tokenizer_file: str, context: int, id_column
     return rows.mapInArrow(work, f"doc_id {kind}, start bigint, n_tokens int, block int, place bigint")
 
 
-def pack(documents: DataFrame, tokenizer_file: str, context: int = 2048, buckets: int = 16, batch_tokens: int = 65_536,
+def pack(documents: DataFrame, rank_file: str, context: int = 2048, buckets: int = 16, batch_tokens: int = 65_536,
          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Place every token of every text in a batch: (doc_id, start, n_tokens, bucket, batch, slot).
 
     A row is a sequence: ``n_tokens`` tokens of the text from ``start``, the end
-    token included.  ``bucket`` is the length it is padded to, and a batch holds
+    token included.  ``rank_file`` is a byte-level BPE vocabulary as ranks.  ``bucket`` is the length it is padded to, and a batch holds
     ``batch_tokens // bucket`` sequences of one bucket, in ``slot`` 0, 1 and so
     on; only the last batch of a bucket may hold fewer.  NULL and empty texts
     have the end token only.  Repeated rows and ids are packed one by one.
@@ -97,7 +96,7 @@ def pack(documents: DataFrame, tokenizer_file: str, context: int = 2048, buckets
     if batch_tokens < context:
         raise ValueError("a batch must hold at least one sequence of full length")
     spark = documents.sparkSession
-    found = store(sequences(documents, tokenizer_file, context, id_column, text_column), "sequences")
+    found = store(sequences(documents, rank_file, context, id_column, text_column), "sequences")
     counts = found.groupBy("n_tokens", "block").agg(F.count(F.lit(1)).alias("n"))
     histogram = np.zeros(context + 1, dtype=np.int64)
     for r in counts.groupBy("n_tokens").agg(F.sum("n").alias("n")).collect():  # one row a length
