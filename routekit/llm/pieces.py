@@ -17,8 +17,8 @@ from routekit.llm.rows import chunks
 
 SPACE = "\u2581"
 NONE = np.iinfo(np.int64).max
-# Words a task remembers; beyond that it starts anew, so memory stays bounded.
-REMEMBERED_WORDS = 200_000
+# Words a task remembers; beyond that it forgets those not in use, so memory stays bounded.
+REMEMBERED_WORDS = 300_000
 
 
 class MergeTable:
@@ -71,23 +71,29 @@ class MergeTable:
         text = chr(-1 - symbol) if symbol < 0 else self.char_of[symbol]
         return [self.byte_ids[b] for b in text.encode("utf-8", "replace")]
 
+    def _merges(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and result of merging the symbols at ``at`` with the next ones; the rank is NONE where that can't be."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        left, right = symbols[at], symbols[after]
+        inside = (after > at) & (word[at] == word[after]) & (left >= 0) & (right >= 0)
+        key = np.where(inside, left * self.span + right, -1)
+        found = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[found] == key, self.ranks[found], NONE), self.merged[found]
+
     def encode(self, words: list[str]) -> list[tuple[int, ...]]:
         """The ids of each non-empty word.
 
         All words are merged at the same time.  In each round every word finds
         the best-ranked pair of neighbours it holds and merges it, leftmost
-        first; words without a mergeable pair leave the arrays.
+        first; words without a mergeable pair leave the arrays.  Only pairs
+        beside a merge are looked up anew.
         """
         out: list[tuple[int, ...]] = [()] * len(words)
         symbols = self.of_char[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype="<u4")]
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        rank, merged = self._merges(symbols, word, np.arange(len(symbols)))
         while len(symbols):
             starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-            key = np.full(len(symbols), -1, dtype=np.int64)
-            pair = (word[1:] == word[:-1]) & (symbols[1:] >= 0) & (symbols[:-1] >= 0)
-            key[:-1][pair] = symbols[:-1][pair] * self.span + symbols[1:][pair]
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            rank = np.where(self.keys[at] == key, self.ranks[at], NONE)
             best = np.minimum.reduceat(rank, starts)
             lengths = np.diff(np.r_[starts, len(symbols)])
             done = best == NONE
@@ -99,11 +105,15 @@ class MergeTable:
                 fresh = np.r_[True, np.diff(hits) > 1]
                 run = np.maximum.accumulate(np.where(fresh, hits, 0))
                 first = np.r_[True, word[hits[1:]] != word[hits[:-1]]]
-                hits = hits[((hits - run) % 2 == 0) & (first | ~self.one_at_a_time[self.merged[at[hits]]])]
-                symbols[hits] = self.merged[at[hits]]
+                hits = hits[((hits - run) % 2 == 0) & (first | ~self.one_at_a_time[merged[hits]])]
+                symbols[hits] = merged[hits]
             keep = ~ended
             keep[hits + 1] = False
-            symbols, word = symbols[keep], word[keep]
+            changed = np.zeros(len(symbols), dtype=bool)
+            changed[hits] = changed[hits - 1] = True
+            symbols, word, rank, merged = symbols[keep], word[keep], rank[keep], merged[keep]
+            at = np.flatnonzero(changed[keep])
+            rank[at], merged[at] = self._merges(symbols, word, at)
         return out
 
     def _collect(self, out: list, symbols: np.ndarray, word: np.ndarray) -> None:
@@ -130,9 +140,10 @@ class PieceEncoder:
     def encode_batch(self, texts: list[str]) -> Iterator[list[int]]:
         """Ids of each text; the empty text has none."""
         split = [self.WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        used = set(chain.from_iterable(split))
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(set(chain.from_iterable(split)).difference(self.known))
+            self.known = {w: self.known[w] for w in used.intersection(self.known)}
+        new = list(used.difference(self.known))
         self.known.update(zip(new, self.table.encode(new)))
         for words in split:
             yield list(chain.from_iterable(map(self.known.__getitem__, words)))
@@ -158,6 +169,14 @@ def piece_round_trip(documents: DataFrame, model_file: str, id_column: str = "do
                   lambda ids, decoded: (pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())))
 
 
+class _Decimal(dict):
+    """Ids as decimal text, each written once; there are no more of them than pieces."""
+
+    def __missing__(self, number: int) -> str:
+        self[number] = str(number)
+        return self[number]
+
+
 def piece_digests(documents: DataFrame, model_file: str, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
     """The same round trip, of which only digests leave the task.
@@ -167,10 +186,11 @@ def piece_digests(documents: DataFrame, model_file: str, id_column: str = "doc_i
     two libraries without moving the ids of the whole corpus.
     """
     kind = documents.schema[id_column].dataType.simpleString()
+    decimal = _Decimal()
 
     def digests(ids: list[list[int]], decoded: list[str]):
         return (pa.array([len(x) for x in ids], pa.int64()),
-                pa.array([sha256(" ".join(map(str, x)).encode()).hexdigest() for x in ids]),
+                pa.array([sha256(" ".join(map(decimal.__getitem__, x)).encode()).hexdigest() for x in ids]),
                 pa.array([sha256(x.encode()).hexdigest() for x in decoded]))
 
     return _apply(documents, model_file, id_column, text_column,
@@ -185,7 +205,9 @@ def _apply(documents: DataFrame, model_file: str, id_column: str, text_column: s
         end = library.eos_id()
         for batch in chunks(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids = [[*x, end] for x in encoder.encode_batch(texts)]
+            ids = list(encoder.encode_batch(texts))
+            for x in ids:
+                x.append(end)
             decoded = [library.decode(x) for x in ids]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *columns(ids, decoded)], names=names)
 
