@@ -44,6 +44,13 @@ def manifest_headers(manifests: DataFrame) -> DataFrame:
     return manifests.select("manifest_id", F.trim("activity").alias("activity"), *HEADER_COLUMNS)
 
 
+def orders_scanned_onto(inputs: Inputs, chosen: DataFrame) -> DataFrame:
+    """Distinct order_id of the parcels scanned onto the ``chosen`` manifests (a manifest_id column)."""
+    labels = scanned_labels(inputs.scans.join(chosen, "manifest_id", "left_semi")).select("label").distinct()
+    parcels = inputs.parcels.join(labels, "label", "left_semi").select("parcel_id")
+    return inputs.parcel_orders.join(parcels, "parcel_id", "left_semi").select("order_id").distinct()
+
+
 def resolve(inputs: Inputs, eligible: DataFrame, cfg: RouteConfig = DEFAULT) -> DataFrame:
     """One row per distinct (manifest, eligible order) scanned onto it, with the manifest header.
 

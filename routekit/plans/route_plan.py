@@ -29,9 +29,9 @@ class RoutePlan:
                  orders: DataFrame | None = None):
         """``routes`` (a DataFrame with a route_id column) limits the report to those routes.
 
-        The limit is applied to the route-order pairs, before events are
-        fetched, so only orders of listed routes are processed; a listed
-        route's rows are the same as in a full run.
+        The listed routes (and those of the configured period) are picked first,
+        then their orders, and only those orders enter the five-table join; a
+        listed route's rows are the same as in a full run.
         """
         self.inputs = inputs
         self.cfg = cfg
@@ -55,9 +55,24 @@ class RoutePlan:
             rows = rows.join(self.orders.select("order_id").distinct(), "order_id", "left_semi")
         return rows
 
+    def _chosen(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows (with an opened_at column) of routes that the report is limited to; ``key`` names their id."""
+        if self.cfg.period_start is not None:
+            day = F.to_date("opened_at")
+            rows = rows.where(day.between(F.lit(self.cfg.period_start), F.lit(self.cfg.period_end)))
+        if self.routes is not None:
+            rows = rows.join(self.routes.select(F.col("route_id").alias(key)).distinct(), key, "left_semi")
+        return rows
+
     @cached_property
     def resolved(self) -> DataFrame:
-        return self._keep(M.resolve(self.inputs, self.eligible_orders, self.cfg), "manifest_orders")
+        eligible = self.eligible_orders
+        if self.routes is not None or self.cfg.period_start is not None:
+            routes = self.inputs.manifests.where(
+                (F.trim("activity") == self.cfg.route_activity) & (F.col("validated") == 1))
+            carried = M.orders_scanned_onto(self.inputs, self._chosen(routes, "manifest_id").select("manifest_id"))
+            eligible = eligible.join(carried, "order_id", "left_semi")
+        return self._keep(M.resolve(self.inputs, eligible, self.cfg), "manifest_orders")
 
     @cached_property
     def manifest_orders(self) -> DataFrame:
@@ -65,13 +80,7 @@ class RoutePlan:
 
     @cached_property
     def route_orders_wide(self) -> DataFrame:
-        rows = M.route_orders_wide(self.resolved, self.cfg)
-        if self.cfg.period_start is not None:
-            day = F.to_date("opened_at")
-            rows = rows.where(day.between(F.lit(self.cfg.period_start), F.lit(self.cfg.period_end)))
-        if self.routes is not None:
-            rows = rows.join(self.routes.select("route_id").distinct(), "route_id", "left_semi")
-        return rows
+        return self._chosen(M.route_orders_wide(self.resolved, self.cfg), "route_id")
 
     @cached_property
     def route_orders(self) -> DataFrame:

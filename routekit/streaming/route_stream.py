@@ -92,15 +92,13 @@ class RouteReportStream:
             o = orders[0]
             for other in orders[1:]:
                 o = o.unionByName(other)
-            via = plan.route_orders_wide.join(o.distinct(), "order_id", "left_semi").select("route_id")
+            via = RoutePlan(state, self.cfg, orders=o).route_orders_wide.select("route_id")
             routes = via if routes is None else routes.unionByName(via)
         return routes.distinct()
 
     def refresh(self, state: Inputs, routes: DataFrame, batch_id: str) -> None:
         routes = routes.checkpoint(eager=True)
-        base = RoutePlan(state, self.cfg)
-        orders = base.route_orders_wide.join(routes, "route_id", "left_semi").select("order_id").distinct()
-        fresh = self.report(RoutePlan(state, self.cfg, routes=routes, orders=orders))
+        fresh = self.report(RoutePlan(state, self.cfg, routes=routes))
         if self.sink.exists():
             old = self.sink.read()
             fresh = (old.join(routes.withColumnRenamed("route_id", self.key), self.key, "left_anti")

@@ -9,6 +9,7 @@ import compare
 import scenario
 from routekit import schemas
 from routekit.config import RouteConfig
+from routekit.plans.incremental import timeline_changes
 from routekit.plans.route_plan import RoutePlan
 
 # Keys over 1 row are salted here, so the balanced join path is exercised too.
@@ -114,3 +115,18 @@ def test_zero_date_and_bad_text_are_not_confirmed(spark):
     assert set(got) == {1, 2, 7, 8}
     assert got[1] == (False, None) and got[2] == (False, None) and got[8] == (False, None)
     assert got[7] == (True, dt.datetime(2026, 1, 10, 10, 0))
+
+
+def test_timeline_changes_of_late_tickets(spark):
+    """Order 5's occurrence: once without a ticket, then once for each of two tickets that do not reject it."""
+    old = RoutePlan(scenario.build(spark, tickets=[])).timeline
+    new = RoutePlan(scenario.build(spark, tickets=[x for x in scenario.TICKETS if x[0] == 5])).timeline
+    found = {(r.route_id, r.change, r.copies, r.manifest_id, r.order_id, r.rejected) for r in timeline_changes(old, new).collect()}
+    assert found == {("R1", "removed", 1, "O1", 5, None), ("R1", "added", 2, "O1", 5, 0)}
+    assert timeline_changes(new, new).isEmpty()
+
+
+def test_only_orders_of_listed_routes_are_joined(spark):
+    listed = spark.createDataFrame([("R4",)], "route_id string")
+    plan = RoutePlan(scenario.build(spark), routes=listed)
+    assert {r.order_id for r in plan.manifest_orders.collect()} == {14, 15}
