@@ -98,11 +98,11 @@ def within_edits(pairs: DataFrame, a: str, b: str, edits: int) -> DataFrame:
 PLACES = 10**12  # lines a document may have; the place of a line is doc_id * PLACES + its number
 
 
-def _lines(documents: DataFrame, id_column: str, text_column: str, min_chars: int) -> DataFrame:
-    """(doc, line_no, place, line) for all lines of at least ``min_chars`` characters."""
+def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """(doc, line_no, place, line) for all lines that are not blank."""
     rows = documents.select(F.coalesce(F.col(f"`{id_column}`").cast("bigint"), F.lit(-1)).alias("doc_id"), F.col(f"`{text_column}`").alias("text"))
     return (rows.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.length("line") >= min_chars)
+            .where(r"line RLIKE r'\S'")
             .withColumn("place", F.expr(f"CAST(doc_id AS DECIMAL(19,0)) * {PLACES} + line_no").cast("decimal(38,0)")))
 
 
@@ -133,15 +133,16 @@ def repeated_lines(documents: DataFrame, edits: int = 1, min_chars: int = 16, id
     Lines that are equal or within ``edits`` edits are linked; a class is
     everything reachable over links, named by the document and number of its
     first line, which alone is kept.  ``n_links`` counts the different texts
-    within ``edits`` of the line.  Lines under ``min_chars`` characters are too
-    short to tell and take no part.  Documents come in order of their id, those
+    within ``edits`` of the line.  In lines under ``min_chars`` characters one
+    edit makes another word, so they repeat only exactly.  Blank lines divide
+    the text and take no part.  Documents come in order of their id, those
     with a NULL id (-1 in the result) as one before those from 0; rows that
     repeat an id count as one document, so a line in the same place of them is
     no repeat.  ``doc`` tells rows with the same id and different texts apart.
     """
-    found = _lines(documents, id_column, text_column, min_chars)
+    found = _lines(documents, id_column, text_column)
     distinct = store(described(found.groupBy("line").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n"))), "lines")
-    links = store(close_lines(distinct, edits), "line_links")
+    links = store(close_lines(distinct.where(F.col("length") >= min_chars), edits), "line_links")
     degree = (links.select(F.explode(F.array("later", "earlier")).alias("place")).groupBy("place").agg(F.count(F.lit(1)).alias("n_links")))
     groups = connected_components(links, "later", "earlier").join(degree, F.col("node") == F.col("place")).drop("place")
     classes = (distinct.select("place", "n", "h", "g").join(groups, F.col("place") == F.col("node"), "left")

@@ -93,6 +93,12 @@ def test_repeated_lines_leave_the_corpus_once(spark):
     assert {r.n_links for r in found} == {1}
 
 
+def test_short_lines_repeat_exactly(spark):
+    documents = spark.createDataFrame([(1, "Menu\n\nHome\n "), (2, "Menu\n\nHomes\n "), (3, "}\nMenu\n}")], "doc_id bigint, text string")
+    kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents).collect()}
+    assert kept == {1: "Menu\n\nHome\n ", 2: "\nHomes\n ", 3: "}"}
+
+
 def test_line_dedup_on_odd_rows(odd_documents):
     kept = line_dedup.drop_repeated_lines(odd_documents)
     assert kept.columns == odd_documents.columns
