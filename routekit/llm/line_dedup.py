@@ -9,6 +9,9 @@ Lines that meet there are compared by edit distance.
 Many lines may share a segment, as copies of a text with other words changed
 do.  So before their texts are fetched, lines must also agree in which letters
 occur an odd number of times: one edit changes that for two letters at most.
+
+The longer a line, the more edits it may differ by.  Of two lines, the shorter
+decides, so a line looks up each shorter length with that length's own segments.
 """
 
 from __future__ import annotations
@@ -21,78 +24,32 @@ from routekit.operators.components import connected_components
 from routekit.session import store
 
 
-def segments(length: str, edits: int) -> list[tuple[str, str]]:
-    """Start (from 0) and size of the ``edits + 1`` segments of a line, as SQL; later ones take the remainder."""
-    parts = edits + 1
-    base, long = f"({length} div {parts})", f"({length} % {parts})"
-    return [(f"({i} * {base} + greatest(0, {i} - ({parts} - {long})))",
-             f"({base} + int({i} >= {parts} - {long}))") for i in range(parts)]
+def allowed(length: str, edits: int | None) -> str:
+    """The edits within which a line of this length repeats, as SQL: ``edits``, or else 1 below 64 characters and one more each time the length doubles."""
+    return f"length(bin({length} div 32))" if edits is None else str(edits)
 
 
-def _key(length: str, part: int, start: str, size: str) -> str:
-    return f"xxhash64({length}, {part}, substring(line, int({start}) + 1, int({size})))"
+def _key(length: str, edits: str, part: str, move: str) -> str:
+    """The key of a segment of a line of this length, read ``move`` characters beside its place; later segments take the remainder."""
+    base, short = f"({length} div ({edits} + 1))", f"({edits} + 1 - {length} % ({edits} + 1))"
+    return f"xxhash64({length}, {part}, substring(line, {part} * {base} + greatest(0, {part} - {short}) + {move} + 1, {base} + int({part} >= {short})))"
 
 
-def index_keys(edits: int) -> Column:
+def index_keys(edits: int | None) -> Column:
     """The keys under which a line with columns line and length is found."""
-    return F.expr("array(" + ", ".join(_key("length", i, *s) for i, s in enumerate(segments("length", edits))) + ")")
+    return F.expr(f"transform(array({allowed('length', edits)}), e -> transform(sequence(0, e), i -> {_key('length', 'e', 'i', '0')}))[0]")
 
 
-def probe_keys(edits: int) -> Column:
-    """The keys a line looks up, for lines up to ``edits`` shorter.
+def probe_keys(edits: int | None) -> Column:
+    """The keys a line looks up, for lines as long or shorter by no more edits than those allow.
 
     Segment i can only be met if at most i edits lie before it, or at most
-    edits - i behind it; other places need not be looked up.
-    """
-    keys = []
-    for less in range(edits + 1):
-        for i, (start, size) in enumerate(segments(f"(length - {less})", edits)):
-            for move in range(-edits, edits + 1):
-                if abs(move) <= i and abs(less - move) <= edits - i:
-                    keys.append(_key(f"length - {less}", i, f"{start} + {move}", size))
-    return F.expr("array(" + ", ".join(keys) + ")")
-
-
-def _shared_start(a: str, b: str) -> str:
-    """Characters two texts share at their start, found by halving."""
-    return f"""aggregate(transform(sequence(0, length(bin(length({a}))) - 1), i -> int(shiftleft(1L, length(bin(length({a}))) - 1 - i))), 0,
-        (n, s) -> if(n + s <= least(length({a}), length({b})) AND substring({a}, n + 1, s) = substring({b}, n + 1, s), n + s, n))"""
-
-
-def within_edits(pairs: DataFrame, a: str, b: str, edits: int) -> DataFrame:
-    """The pairs whose texts ``a`` and ``b`` differ in at most ``edits`` edits.
-
-    What both texts share at their start and end is set aside.  The rest is
-    compared by bit-parallel dynamic programming in a band: only cells up to
-    ``edits`` beside the diagonal can matter, and the differences between
-    neighbouring cells of such a column are the bits of two numbers, which a
-    few operations turn into those of the next column.
+    e - i of the e allowed ones behind it; other places need not be looked up.
     """
-    k, full = edits, (1 << (2 * edits + 1)) - 1
-    # Bit i: character j of the second text equals character j + i - k of the first.
-    same = " | ".join(f"if(get(x, j + {i - k}) = y[j], {1 << i}L, 0L)" for i in range(2 * k + 1))
-    # From the cell on the diagonal to the last one of the first text.
-    side = " + ".join(f"""if({i} < size(x) - size(y), (shiftright(s.up, {k + i}) & 1) - (shiftright(s.down, {k + i}) & 1), 0)
-        - if({i} < size(y) - size(x), (shiftright(s.up, {k - 1 - i}) & 1) - (shiftright(s.down, {k - 1 - i}) & 1), 0)""" for i in range(k)) or "0"
-    near = f"""transform(array(struct(filter(split(c.a, ''), s -> s <> '') AS x, filter(split(c.b, ''), s -> s <> '') AS y)), t ->
-      transform(array(t.x), x -> transform(array(t.y), y -> CASE
-        WHEN abs(size(x) - size(y)) > {k} THEN false
-        WHEN size(x) = 0 OR size(y) = 0 THEN true
-        ELSE aggregate(
-          transform(sequence(0, size(y) - 1), j -> {same}),
-          struct({full & ~((1 << k) - 1)}L AS up, 0L AS down, 0L AS cost),
-          (s, same) -> transform(array(((((same & s.up) + s.up) ^ s.up) | same | s.down) & {full}L), d ->
-            transform(array(s.down | ({full}L & ~(d | s.up))), grows -> struct(
-              (d & s.up) | ({full}L & ~(shiftright(d, 1) | grows)) AS up,
-              shiftright(d, 1) & grows AS down,
-              s.cost + 1 - (shiftright(d, {k}) & 1) AS cost))[0])[0],
-          s -> s.cost + {side} <= {k}) END)[0])[0])[0]"""
-    # The reversed texts without their shared start, then without what was their shared end.
-    cut = f"""transform(array({_shared_start(a, b)}), n ->
-      transform(array(struct(reverse(substring({a}, n + 1)) AS a, reverse(substring({b}, n + 1)) AS b)), r ->
-      transform(array({_shared_start("r.a", "r.b")}), m ->
-        struct(substring(r.a, m + 1) AS a, substring(r.b, m + 1) AS b))[0])[0])[0]"""
-    return pairs.where(F.expr(f"transform(array({cut}), c -> {near})[0]"))
+    lengths = f"""filter(transform(sequence(0, {allowed('length', edits)}), less -> struct(less, length - less AS n, {allowed('(length - less)', edits)} AS e)),
+        t -> t.less <= t.e)"""
+    return F.expr(f"""flatten(transform({lengths}, t -> flatten(transform(sequence(0, t.e), i ->
+        transform(sequence(greatest(-i, t.less - t.e + i), least(i, t.less + t.e - i)), move -> {_key('t.n', 't.e', 'i', 'move')})))))""")
 
 
 PLACES = 10**12  # lines a document may have; the place of a line is doc_id * PLACES + its number
@@ -115,25 +72,26 @@ def described(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"length": F.length("line"), "odd": F.expr(odd), "h": F.xxhash64("line"), "g": F.xxhash64(F.lit(1), "line")})
 
 
-def close_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs (later, earlier) of the places of different lines within ``edits`` edits; ``lines`` comes from ``described``."""
-    index = lines.select("h", "odd", F.explode(index_keys(edits)).alias("key"))
+def close_lines(lines: DataFrame, edits: int | None = None) -> DataFrame:
+    """Pairs (later, earlier) of the places of different lines within the edits ``allowed`` for the shorter one; ``lines`` comes from ``described``."""
+    index = lines.select("h", "odd", F.expr(f"tinyint({allowed('length', edits)})").alias("edits"), F.explode(index_keys(edits)).alias("key"))
     probe = lines.select(F.col("h").alias("other"), F.col("odd").alias("other_odd"), F.explode(probe_keys(edits)).alias("key"))
-    met = (probe.join(index, "key").where(f"h <> other AND bit_count(odd ^ other_odd) <= {2 * edits}")
-           .select(F.greatest("h", "other").alias("a"), F.least("h", "other").alias("b")).distinct())
+    met = (probe.join(index, "key").where("h <> other AND bit_count(odd ^ other_odd) <= 2 * edits")
+           .select(F.greatest("h", "other").alias("a"), F.least("h", "other").alias("b"), "edits").distinct())
     text = [lines.select(F.col("h").alias(c), F.col("place").alias(f"{c}_place"), F.col("line").alias(f"{c}_line")) for c in ("a", "b")]
-    both = within_edits(met.join(text[0], "a").join(text[1], "b"), "a_line", "b_line", edits)
+    both = met.join(text[0], "a").join(text[1], "b").where("levenshtein(a_line, b_line, int(edits)) >= 0")
     return both.select(F.greatest("a_place", "b_place").alias("later"), F.least("a_place", "b_place").alias("earlier"))
 
 
-def repeated_lines(documents: DataFrame, edits: int = 1, min_chars: int = 16, id_column: str = "doc_id",
+def repeated_lines(documents: DataFrame, edits: int | None = None, min_chars: int = 16, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """Every line that shares its class with another: (doc, doc_id, line_no, class_doc, class_line, n_links, kept).
 
-    Lines that are equal or within ``edits`` edits are linked; a class is
+    Lines that are equal or within ``edits`` edits (by default more for longer
+    lines, see ``allowed``) are linked; a class is
     everything reachable over links, named by the document and number of its
     first line, which alone is kept.  ``n_links`` counts the different texts
-    within ``edits`` of the line.  In lines under ``min_chars`` characters one
+    within those edits of the line.  In lines under ``min_chars`` characters one
     edit makes another word, so they repeat only exactly.  Blank lines divide
     the text and take no part.  Documents come in order of their id, those
     with a NULL id (-1 in the result) as one before those from 0; rows that

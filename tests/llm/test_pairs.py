@@ -82,6 +82,18 @@ def test_close_lines_equal_all_pairs(spark, edits):
     assert sorted(got) == sorted(want)
 
 
+def test_longer_lines_may_differ_by_more_edits(spark):
+    """Made-up lines around the lengths at which one more edit is allowed."""
+    draw = random.Random(8)
+    base = ["".join(draw.choice("abcdé ") for _ in range(n)) for n in (30, 62, 64, 66, 127, 128, 130, 200, 257)]
+    lines = sorted({edited(draw, text, n) for text in base for n in (0, 1, 2, 3, 4, 5)})
+    table = line_dedup.described(spark.createDataFrame(list(enumerate(lines)), "place bigint, line string"))
+    got = [(r.earlier, r.later) for r in line_dedup.close_lines(table).collect()]
+    limit = lambda a, b: 1 + sum(min(len(a), len(b)) >= n for n in (64, 128, 256))
+    want = [(i, j) for j in range(len(lines)) for i in range(j) if edit_distance(lines[i], lines[j]) <= limit(lines[i], lines[j])]
+    assert sorted(got) == sorted(want)
+
+
 def test_repeated_lines_leave_the_corpus_once(spark):
     line, other = "this line stands in several documents", "nothing like it is found elsewhere"
     rows = [(3, f"{line}\n{other}\nshort", 0), (1, f"first\n{line}!\n\n", 1), (2, line, 2), (2, line, 3), (None, None, 4), (4, "", 5), (5, f"{line}\n{line}", 6)]
