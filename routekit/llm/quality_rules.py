@@ -43,6 +43,7 @@ aggregate(
   s -> s.n))[0])[0])[0] END"""
 
 BROADCAST_STRATA = 10_000
+JUST_BELOW = 1 - 1e-13  # times a signal's value: less than it, but above the next smaller ratio of two counts
 LINES = f"filter(split(text, '\\n'), l -> l RLIKE r'[^{BLANKS}]')"
 
 
@@ -53,7 +54,8 @@ class Guarantee:
     false_rejection: float = 0.02
     confidence: float = 0.95
     # Shares of all documents that the candidate cutoffs reject, from loose to tight.
-    shares: tuple[float, ...] = (0.001, 0.002, 0.005, 0.01, 0.02, 0.03, 0.045, 0.06, 0.08, 0.1, 0.12, 0.14, 0.16, 0.2, 0.25, 0.3)
+    shares: tuple[float, ...] = (0.001, 0.002, 0.005, 0.01, 0.02, 0.03, 0.045, 0.06, 0.08, 0.1, 0.12, 0.14, 0.16, 0.2, 0.25,
+                                 *(n / 100 for n in range(30, 100, 2)), 0.99, 0.995, 0.999)
 
 
 SIGNALS = {
@@ -90,19 +92,22 @@ def certified_cutoffs(counts: DataFrame, guarantee: Guarantee = Guarantee()) ->
     """(stratum, signal, cutoff): the best certified cutoff of each signal; none where no candidate passes.
 
     ``counts`` has columns stratum, good (boolean, NULL where unknown) and one
-    per signal.  Of the certified cutoffs the one that tells known bad from
-    known good documents best is taken, the loosest of equal ones.
+    per signal.  Each candidate value is tried twice: rejecting what exceeds
+    it, then also what equals it, as many copies of one text may share a value.
+    Of the certified cutoffs the one that tells known bad from known good
+    documents best is taken, the loosest of equal ones.
     """
     signals = F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).alias("value")) for s in SIGNALS]))
     long = counts.select("stratum", "good", signals.alias("s")).select("stratum", "good", "s.*")
     candidates = long.groupBy("stratum", "signal").agg(
         F.percentile_approx("value", [1 - s for s in guarantee.shares], 10_000).alias("cutoffs"))
+    candidates = candidates.withColumn("cutoffs", F.expr(f"sort_array(flatten(transform(cutoffs, c -> array(c, c * {JUST_BELOW}D))), false)"))
     passed = (long.where("good IS NOT NULL").join(candidates, ["stratum", "signal"])
               .select("stratum", "signal", "good", F.expr("size(filter(cutoffs, c -> value > c))").alias("over"))
               .groupBy("stratum", "signal", "over")
               .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
     # A document over n cutoffs is rejected by the tightest n of them.
-    levels = len(guarantee.shares)
+    levels = 2 * len(guarantee.shares)
     by_level = (passed.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
                 .groupBy("stratum", "signal", "level").agg(
                     F.sum("good").alias("n"), F.sum("bad").alias("n_bad"),

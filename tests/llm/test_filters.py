@@ -53,6 +53,18 @@ def test_certified_cutoffs_spare_good_documents(spark):
     assert sum(caught) > 0.7 * len(caught)
 
 
+@pytest.mark.parametrize("copies", [True, False])
+def test_cutoffs_reach_junk_that_is_a_large_part(spark, copies):
+    """Made-up signal values: 45 % of the documents are junk, either copies of one text or all different."""
+    draw = random.Random(6)
+    rows = [("en", False, 5.0 if copies else 5 + draw.random(), 0.0, 0.0, 0.0) if i % 20 < 9 else ("en", True, draw.random(), 0.0, 0.0, 0.0) for i in range(6000)]
+    table = spark.createDataFrame(rows, "stratum string, good boolean, symbols double, repeats double, lines double, length double")
+    (found,) = quality_rules.certified_cutoffs(table).collect()
+    junk = [r[2] > found.cutoff for r in rows if not r[1]]
+    assert sum(junk) >= (1 if copies else 0.95) * len(junk)
+    assert not any(r[2] > found.cutoff for r in rows if r[1])
+
+
 def test_quality_rules_on_odd_rows(odd_documents, labels):
     judged = quality_rules.judge(odd_documents, labels).collect()
     assert len(judged) == odd_documents.count()
