@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from routekit.llm import (importance, language_model, line_dedup, neighbours, packing, pieces, quality_rules, simhash,
-                          token_files, url_filter)
+from routekit.llm import (filter_audit, importance, language_model, line_dedup, neighbours, packing, pieces, quality_rules,
+                          sharding, simhash, target_sample, token_files, url_filter)
 from routekit.session import run_dir
 
 END_ID = 2
@@ -15,6 +16,7 @@ END_ID = 2
 TRAINING = "crc32(cast(doc_id as string)) % 7 <> 2"
 QUERY_VECTORS = "vec_id % 100 = 0"
 SHINGLE_WORDS, MAX_BITS = 4, 4
+SHARDS = 40
 SITE_RULES = [url_filter.Rule(False, "net/"), url_filter.Rule(True, "example.net/en/"),
               url_filter.Rule(False, "example.com/de/"), url_filter.Rule(True, "org/fr/")]
 
@@ -82,3 +84,22 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, by the site rules or else by its likeness to allowed ones."""
     return url_filter.judge_urls(_table(spark, folder, "pages"), SITE_RULES)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document, and its shard if there were one more."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    documents = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + F.lit(16)).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
+    found = sharding.number_in_shards(documents, "doc_id", [1.0] * SHARDS)
+    return found.select("row.*", F.lit("key").alias("law"), "shard", "slot", sharding.shard_of(F.col("row.doc_id"), [1.0] * (SHARDS + 1)).alias("grown_shard"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters adds in each language, for every order of the filters."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def target_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight by likeness to the benchmark texts, and its rank in the sample drawn by it."""
+    found = target_sample.draw_like(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), carry=["doc_id"])
+    return found.select("row.doc_id", "n_features", "weight", "score", "rank")
