@@ -4,6 +4,9 @@ No key links a delivery or an occurrence to a route.  The link is rebuilt
 through orders: a manifest carries an order when one of the order's parcels
 was scanned onto it.  ``resolve`` computes that manifest-order relation once,
 with the manifest header attached, and the other operators select from it.
+
+Where the scans say when each read was received, every row derived from them
+says since when it is known: the earliest time that the reads it needs were there.
 """
 
 from __future__ import annotations
@@ -12,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routekit.config import DEFAULT, RouteConfig
-from routekit.operators.skew import hot_keys, salted_join
 from routekit.sources.tables import Inputs
 from routekit.sqlref import view
 
@@ -20,12 +22,27 @@ HEADER_COLUMNS = ["validated", "origin_hub", "opened_at", "closed_at", "user_id"
                   "lat", "lon", "close_lat", "close_lon"]
 
 
+RECEIVED = "received_at"
+
+
+def once(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct ``keys`` of the rows, with the earliest time of receipt where the rows have one."""
+    if RECEIVED in rows.columns:
+        return rows.groupBy(*keys).agg(F.min(RECEIVED).alias(RECEIVED))
+    return rows.select(*keys).distinct()
+
+
+def known_since(rows: DataFrame) -> list[str]:
+    """The column of the time of receipt, where the rows have one."""
+    return [RECEIVED] if RECEIVED in rows.columns else []
+
+
 def scanned_labels(scans: DataFrame) -> DataFrame:
     """Distinct (manifest_id, label) actually read (scanned = 1).
 
     De-duplicating first collapses repeated reads map-side, before any join.
     """
-    return scans.where(F.col("scanned") == 1).select("manifest_id", "label").distinct()
+    return once(scans.where(F.col("scanned") == 1), "manifest_id", "label")
 
 
 def label_orders(parcels: DataFrame, parcel_orders: DataFrame, eligible: DataFrame) -> DataFrame:
@@ -51,7 +68,7 @@ def orders_scanned_onto(inputs: Inputs, chosen: DataFrame) -> DataFrame:
     return inputs.parcel_orders.join(parcels, "parcel_id", "left_semi").select("order_id").distinct()
 
 
-def resolve(inputs: Inputs, eligible: DataFrame, cfg: RouteConfig = DEFAULT) -> DataFrame:
+def resolve(inputs: Inputs, eligible: DataFrame) -> DataFrame:
     """One row per distinct (manifest, eligible order) scanned onto it, with the manifest header.
 
     Columns: manifest_id, order_id, hub_id and confirmed of the order, then
@@ -59,18 +76,12 @@ def resolve(inputs: Inputs, eligible: DataFrame, cfg: RouteConfig = DEFAULT) ->
     user_id, lat, lon, close_lat, close_lon).  Labels match exactly; repeated
     scans, repeated links and shared labels add no rows.
 
-    The final join on manifest_id is salted for manifests holding a large
-    share of all scans, so a consolidation manifest never lands in one task.
+    Nothing that needs a partitioning follows the join on manifest_id, so Spark
+    splits the rows of a consolidation manifest over several tasks as it runs.
     """
-    pairs = (
-        scanned_labels(inputs.scans)
-        .join(label_orders(inputs.parcels, inputs.parcel_orders, eligible), "label")
-        .select("manifest_id", "order_id", "hub_id", "confirmed")
-        .distinct()
-    )
-    hot = hot_keys(inputs.scans.select("manifest_id"), "manifest_id", cfg.hot_key_share, cfg.hot_key_min_rows)
-    return salted_join(pairs, manifest_headers(inputs.manifests), "manifest_id", hot,
-                       cfg.salt_buckets, salt_cols=["order_id"])
+    orders = label_orders(inputs.parcels, inputs.parcel_orders, eligible)
+    pairs = once(scanned_labels(inputs.scans).join(orders, "label"), "manifest_id", "order_id", "hub_id", "confirmed")
+    return pairs.join(manifest_headers(inputs.manifests), "manifest_id")
 
 
 def manifest_orders(resolved: DataFrame) -> DataFrame:
@@ -88,7 +99,7 @@ def route_orders_wide(resolved: DataFrame, cfg: RouteConfig = DEFAULT) -> DataFr
         resolved.where((F.col("activity") == cfg.route_activity) & (F.col("validated") == 1))
         .select(F.col("manifest_id").alias("route_id"), "order_id",
                 F.col("user_id").alias("route_user"), "origin_hub", "opened_at", "closed_at",
-                "lat", "lon", "close_lat", "close_lon", "hub_id")
+                "lat", "lon", "close_lat", "close_lon", "hub_id", *known_since(resolved))
     )
 
 
@@ -107,7 +118,7 @@ def _events(resolved: DataFrame, route_order_ids: DataFrame, activity: str, conf
     return (
         rows.join(route_order_ids, "order_id", "left_semi")
         .select("manifest_id", "order_id", F.col("opened_at").alias("event_ts"),
-                F.col("user_id").alias("event_user"), "lat", "lon", "hub_id")
+                F.col("user_id").alias("event_user"), "lat", "lon", "hub_id", *known_since(resolved))
     )
 
 
@@ -120,14 +131,14 @@ def delivery_events(resolved: DataFrame, route_order_ids_df: DataFrame, cfg: Rou
                     keep_hub: bool = False) -> DataFrame:
     """Delivery manifests of confirmed orders that ride some route; time is the manifest's opening."""
     df = _events(resolved, route_order_ids_df, cfg.delivery_activity, confirmed_only=True)
-    return df if keep_hub else df.drop("hub_id")
+    return df if keep_hub else df.select(*EVENT_COLUMNS)
 
 
 def occurrence_events(resolved: DataFrame, route_order_ids_df: DataFrame, cfg: RouteConfig = DEFAULT,
                       keep_hub: bool = False) -> DataFrame:
     """Occurrence (failed attempt) manifests of orders that ride some route; no confirmation needed."""
     df = _events(resolved, route_order_ids_df, cfg.occurrence_activity, confirmed_only=False)
-    return df if keep_hub else df.drop("hub_id")
+    return df if keep_hub else df.select(*EVENT_COLUMNS)
 
 
 MANIFEST_ORDERS_SQL = view("manifest_orders", """

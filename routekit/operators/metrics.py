@@ -1,7 +1,8 @@
 """Per-route measures computed from the timeline.
 
-Each takes the sequenced timeline and returns one row per route (or per
-reported pair of rows), with NULL where an input value is missing.
+Each returns one row per route (or per reported pair of rows), with NULL where
+an input value is missing.  Measures that do not use ``seq`` also take the
+timeline's rows before they are numbered, which saves the numbering.
 """
 
 from __future__ import annotations
@@ -23,9 +24,8 @@ def _at(kind: str, col: str):
 def _kinds(timeline: DataFrame, *kinds: str) -> DataFrame:
     """The timeline rows of the given kinds, one of which every route has (start or end).
 
-    Filtering before the aggregate lets the optimizer drop the sequencing
-    window and the union branches that cannot match, and pushes the kind
-    filter into the scan of stored events.
+    Filtering before the aggregate lets the optimizer drop the union branches
+    that cannot match, and pushes the kind filter into the scan of stored events.
     """
     return timeline.where(F.col("event_type").isin(*kinds))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routekit.functions.time import kind_rank
+from routekit.operators.manifests import RECEIVED, known_since
 from routekit.operators.tickets import FIELD_EVENT_COLUMNS
 from routekit.sqlref import view
 
@@ -19,15 +20,19 @@ def assign_to_routes(events: DataFrame, route_orders_df: DataFrame) -> DataFrame
     match, a NULL time or bound never does, and an event inside two routes'
     intervals is assigned to both (this is not an as-of join).  Keeping
     order_id as the equality key keeps the join a hash-partitioned one.
-    Extra event columns (such as hub_id) are carried along.
+    Extra event columns (such as hub_id) are carried along.  Where both sides
+    say since when they are known, an assignment is known since the later time.
     """
     r = route_orders_df.select(
         "route_id", "route_user", "origin_hub", F.col("order_id").alias("_order"),
         F.col("opened_at").alias("_open"), F.col("closed_at").alias("_close"),
+        *[F.col(c).alias("_known") for c in known_since(route_orders_df)],
     )
     joined = events.join(
         r, (events["order_id"] == r["_order"]) & events["event_ts"].between(r["_open"], r["_close"])
     )
+    if "_known" in r.columns:
+        joined = joined.withColumn(RECEIVED, F.greatest(RECEIVED, "_known"))
     extra = [c for c in events.columns if c not in FIELD_EVENT_COLUMNS]
     return joined.select(
         "route_id", "route_user", "origin_hub", F.to_date("_open").alias("route_date"),

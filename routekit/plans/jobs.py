@@ -15,6 +15,7 @@ from routekit.sources.tables import read_inputs, read_table
 from routekit.operators import analytics as AN
 from routekit.operators import audits as AU
 from routekit.operators import ingest as IN
+from routekit.operators import late_reads as LR
 from routekit.operators import metrics as ME
 
 
@@ -54,10 +55,10 @@ def route_timeline_period(spark: SparkSession, source, tickets=None, start=None,
 # -- per-route measures on the timeline ----------------------------------------
 
 
-def gps_audit(spark, source, tickets=None): return ME.gps_audit(plan(spark, source, tickets).timeline)
-def route_sla(spark, source, tickets=None): return ME.route_sla(plan(spark, source, tickets).timeline)
-def billable_events(spark, source, tickets=None): return ME.billable_events(plan(spark, source, tickets).timeline)
-def return_leg(spark, source, tickets=None): return ME.return_leg(plan(spark, source, tickets).timeline)
+def gps_audit(spark, source, tickets=None): return ME.gps_audit(plan(spark, source, tickets).timeline_rows)
+def route_sla(spark, source, tickets=None): return ME.route_sla(plan(spark, source, tickets).timeline_rows)
+def billable_events(spark, source, tickets=None): return ME.billable_events(plan(spark, source, tickets).timeline_rows)
+def return_leg(spark, source, tickets=None): return ME.return_leg(plan(spark, source, tickets).timeline_rows)
 def route_path_length(spark, source, tickets=None): return ME.route_path_length(plan(spark, source, tickets).timeline)
 def gps_speed_anomalies(spark, source, tickets=None): return ME.gps_speed_anomalies(plan(spark, source, tickets).timeline)
 def route_stop_gaps(spark, source, tickets=None): return ME.route_stop_gaps(plan(spark, source, tickets).timeline)
@@ -65,12 +66,12 @@ def route_stop_gaps(spark, source, tickets=None): return ME.route_stop_gaps(plan
 
 def billing_by_hub_month(spark, source, tickets=None):
     p = plan(spark, source, tickets)
-    return ME.billing_by_hub_month(ME.billable_events(p.timeline), p.route_headers)
+    return ME.billing_by_hub_month(ME.billable_events(p.timeline_rows), p.route_headers)
 
 
 def longest_return_legs_daily(spark, source, tickets=None):
     p = plan(spark, source, tickets)
-    return ME.longest_return_legs_daily(ME.return_leg(p.timeline), p.route_headers)
+    return ME.longest_return_legs_daily(ME.return_leg(p.timeline_rows), p.route_headers)
 
 
 def cross_hub_returns(spark, source, tickets=None):
@@ -78,7 +79,7 @@ def cross_hub_returns(spark, source, tickets=None):
     return ME.cross_hub_returns(p.active_headers, p.return_events, p.inputs.hubs)
 
 
-def hub_return_compliance(spark, source, tickets=None): return ME.hub_return_compliance(plan(spark, source, tickets).timeline)
+def hub_return_compliance(spark, source, tickets=None): return ME.hub_return_compliance(plan(spark, source, tickets).timeline_rows)
 
 
 # -- analyses of events and routes ---------------------------------------------
@@ -123,6 +124,12 @@ def user_route_match_rate(spark, source, tickets=None):
     return AN.user_route_match_rate(p.active_routes, p.route_event_assignments)
 
 
+def late_scan_impact(spark, source, tickets=None):
+    """Per closed route, what the label reads received after its close add to its timeline."""
+    i = read_inputs(spark, source, tickets)
+    return LR.late_scan_impact(RoutePlan(i.replace(scans=LR.all_reads(i.scans, read_table(spark, source, "late_scans")))))
+
+
 def open_routes(spark, source):
     p = plan(spark, source)
     return AN.open_routes(p.inputs.manifests, p.route_orders)

@@ -72,7 +72,7 @@ class RoutePlan:
                 (F.trim("activity") == self.cfg.route_activity) & (F.col("validated") == 1))
             carried = M.orders_scanned_onto(self.inputs, self._chosen(routes, "manifest_id").select("manifest_id"))
             eligible = eligible.join(carried, "order_id", "left_semi")
-        return self._keep(M.resolve(self.inputs, eligible, self.cfg), "manifest_orders")
+        return self._keep(M.resolve(self.inputs, eligible), "manifest_orders")
 
     @cached_property
     def manifest_orders(self) -> DataFrame:
@@ -100,11 +100,11 @@ class RoutePlan:
 
     @cached_property
     def delivery_events(self) -> DataFrame:
-        return self.deliveries_wide.drop("hub_id")
+        return self.deliveries_wide.select(*M.EVENT_COLUMNS)
 
     @cached_property
     def occurrence_events(self) -> DataFrame:
-        return self.occurrences_wide.drop("hub_id")
+        return self.occurrences_wide.select(*M.EVENT_COLUMNS)
 
     # -- tickets and field events -------------------------------------------
     @cached_property
@@ -175,10 +175,14 @@ class RoutePlan:
 
     # -- the timeline ---------------------------------------------------------
     @cached_property
-    def timeline(self) -> DataFrame:
-        rows = TL.timeline_rows(
+    def timeline_rows(self) -> DataFrame:
+        """The rows of the timeline before they are numbered, for reports that do not need their order."""
+        return TL.timeline_rows(
             self.user_checked_wide,
             R.boundary_events(self.active_headers),
             self.return_events,
         )
-        return TL.sequence_timeline(rows)
+
+    @cached_property
+    def timeline(self) -> DataFrame:
+        return TL.sequence_timeline(self.timeline_rows)

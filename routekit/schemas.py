@@ -49,6 +49,12 @@ SCANS = T.StructType([
     T.StructField("scanned_at", T.TimestampNTZType()),
 ])
 
+LATE_SCANS = T.StructType([
+    T.StructField("read_id", T.LongType()),
+    *SCANS.fields,
+    T.StructField("received_at", T.TimestampNTZType()),
+])
+
 TICKETS = T.StructType([
     T.StructField("order_id", T.LongType()),
     T.StructField("created_at", T.TimestampNTZType()),
@@ -65,7 +71,7 @@ OPERATIONAL = {
     "scans": SCANS,
 }
 TICKET_SOURCE = {"tickets": TICKETS}
-ALL_INPUTS = {**OPERATIONAL, **TICKET_SOURCE}
+ALL_INPUTS = {**OPERATIONAL, **TICKET_SOURCE, "late_scans": LATE_SCANS}
 
 FIELD_EVENT = T.StructType([
     T.StructField("manifest_id", T.StringType()),

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["hubs", "shipment_orders", "parcels", "parcel_orders", "manifests", "scans", "tickets"]
+TABLES = ["hubs", "shipment_orders", "parcels", "parcel_orders", "manifests", "scans", "tickets", "late_scans"]
 
 
 def _cell(v):

@@ -12,8 +12,8 @@ from routekit.config import RouteConfig
 from routekit.plans.incremental import timeline_changes
 from routekit.plans.route_plan import RoutePlan
 
-# Keys over 1 row are salted here, so the balanced join path is exercised too.
-SALTED = RouteConfig(hot_key_share=0.0, hot_key_min_rows=1, salt_buckets=4)
+# One lazy plan from the tables to the timeline, without stored intermediates.
+LAZY = RouteConfig(materialize=False)
 
 
 def requested(spark, inputs, cfg=RouteConfig(), ids=scenario.REQUESTED):
@@ -25,7 +25,7 @@ def expected_frame():
     return pd.DataFrame(scenario.EXPECTED, columns=schemas.TIMELINE_COLUMNS)
 
 
-@pytest.mark.parametrize("cfg", [RouteConfig(), SALTED], ids=["plain", "salted"])
+@pytest.mark.parametrize("cfg", [RouteConfig(), LAZY], ids=["stored", "lazy"])
 def test_expected_rows(spark, cfg):
     got = requested(spark, scenario.build(spark), cfg).toPandas()
     assert compare.diff(got, expected_frame()) is None
