@@ -14,6 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routekit.session import store
+
 
 def rank_within(df: DataFrame, key: str, order: list[Column], out: str = "seq") -> DataFrame:
     """Number rows 1..n within each ``key`` in ``order``; rows tying on every order column get consecutive numbers.
@@ -21,23 +23,19 @@ def rank_within(df: DataFrame, key: str, order: list[Column], out: str = "seq")
     The rows are range-partitioned on (key, order), so a large group spans
     several partitions, and sorted within each partition.  Each row's
     position inside its partition plus the number of rows of the same key in
-    earlier partitions gives its number.  The sorted rows are checkpointed
-    to the session's checkpoint folder first, which fixes the partition
-    boundaries and positions for both uses and survives executor loss.
+    earlier partitions gives its number.  The sorted rows are stored first,
+    which fixes the partition boundaries and positions for both uses and
+    survives executor loss.
     """
-    spark = df.sparkSession
-    from routekit.session import shared_dir
-
-    shared_dir(spark)
     sort = [F.col(key).asc(), *order]
-    # Range sampling and the checkpoint both read the input; keep it so it is computed once.
+    # Range sampling and the write both read the input; keep it so it is computed once.
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    placed = (
+    placed = store(
         kept.repartitionByRange(*sort)
         .sortWithinPartitions(*sort)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_pos", F.monotonically_increasing_id()),
+        "ranked",
     )
     kept.unpersist()
     spans = placed.groupBy("_pid", key).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
@@ -76,19 +74,3 @@ def top_k(df: DataFrame, group: list[str], order: list[Column], k: int, rank_col
     stage1 = salted.withColumn("_r1", F.row_number().over(w1)).where(F.col("_r1") <= k).drop("_r1", "_salt")
     w2 = Window.partitionBy(*group).orderBy(*order)
     return stage1.withColumn(rank_col, F.row_number().over(w2)).where(F.col(rank_col) <= k)
-
-
-def number_within(df: DataFrame, key: str, time: str, order: list[Column], out: str = "seq") -> DataFrame:
-    """Number rows 1..n within each key in ``order``, which must begin with ``time`` (NULL last).
-
-    Rows are numbered within (key, hour), and the rows of earlier hours are
-    added.  So a key that collects events for months is spread over its hours.
-    """
-    hours = df.withColumn("_hour", F.date_trunc("hour", time))
-    within = F.row_number().over(Window.partitionBy(key, "_hour").orderBy(*order))
-    earlier = Window.partitionBy(key).orderBy(F.col("_hour").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    before = (hours.groupBy(key, "_hour").agg(F.count(F.lit(1)).alias("_n"))
-              .select(F.col(key).alias("_key"), F.col("_hour").alias("_at"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
-    same = (F.col(key) == F.col("_key")) & F.col("_hour").eqNullSafe(F.col("_at"))
-    return (hours.withColumn("_within", within).join(before, same)
-            .withColumn(out, (F.col("_before") + F.col("_within")).cast("bigint")).drop("_hour", "_key", "_at", "_before", "_within"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routekit.functions.time import kind_rank
-from routekit.operators.ranking import number_within
+from routekit.operators.ranking import rank_within
 from routekit.schemas import TIMELINE_COLUMNS
 from routekit.sqlref import view
 
@@ -45,7 +45,7 @@ def timeline_order() -> list:
 
 def sequence_timeline(rows: DataFrame) -> DataFrame:
     """Number each route's rows from 1 in timeline order and fix the column order."""
-    return number_within(rows, "route_id", "event_ts", timeline_order()).select(*TIMELINE_COLUMNS)
+    return rank_within(rows, "route_id", timeline_order()).select(*TIMELINE_COLUMNS)
 
 
 ROUTE_TIMELINE_SQL = view("route_timeline", """

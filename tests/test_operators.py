@@ -1,9 +1,11 @@
 """Operators checked against brute-force versions on small made-up data."""
 
+import datetime as dt
 import random
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,32 @@ def test_rank_within_matches_window_with_a_hot_key(spark):
         want[key].sort_values(["k", "rn"]).astype(str).values.tolist()
 
 
+@pytest.fixture
+def small_partitions(spark):
+    """Without Spark's joining of small partitions, which would put all rows of a test into one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_large_manifest_is_numbered_by_several_tasks(spark, small_partitions):
+    """Made-up events: most rows of the route come from one manifest, so they share one time."""
+    from routekit import schemas
+    from routekit.operators.timeline import sequence_timeline
+    from routekit.session import stored
+
+    at = dt.datetime(2026, 1, 10, 9)
+    rows = [(None, None, "R1", "u", 1, "big", i, at, "u", None, None, "2", "entrega", None, 0) for i in range(4000)]
+    rows += [(None, None, f"R{i % 5}", "u", 1, f"m{i}", i, at + dt.timedelta(minutes=i - 50), "u", None, None, "25", "ocorrencia", 0, 0) for i in range(100)]
+    found = sequence_timeline(spark.createDataFrame(rows, schemas.TIMELINE).drop("seq").repartition(3)).toPandas()
+    for _, route in found.groupby("route_id"):
+        route = route.sort_values("seq")
+        assert route.seq.tolist() == list(range(1, len(route) + 1))
+        assert route[["event_ts", "event_type", "order_id"]].apply(tuple, axis=1).is_monotonic_increasing
+    parts = spark.read.parquet(stored[-1]).where("manifest_id = 'big'").groupBy("_pid").count().toPandas()
+    assert parts["count"].max() < 2500
+
+
 def test_next_row_pairs_consecutive_rows(spark):
     df = spark.createDataFrame([("a", 1, 10), ("a", 2, 20), ("a", 3, 35), ("b", 1, 5)], "k string, r int, x int")
     got = sorted((r.k, r.r, r.next_x) for r in next_row(df, "k", "r", ["x"]).collect())
