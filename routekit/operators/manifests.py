@@ -68,6 +68,12 @@ def orders_scanned_onto(inputs: Inputs, chosen: DataFrame) -> DataFrame:
     return inputs.parcel_orders.join(parcels, "parcel_id", "left_semi").select("order_id").distinct()
 
 
+def order_pairs(inputs: Inputs, eligible: DataFrame) -> DataFrame:
+    """One row per (manifest, eligible order) scanned onto it, with hub_id and confirmed of the order."""
+    orders = label_orders(inputs.parcels, inputs.parcel_orders, eligible)
+    return once(scanned_labels(inputs.scans).join(orders, "label"), "manifest_id", "order_id", "hub_id", "confirmed")
+
+
 def resolve(inputs: Inputs, eligible: DataFrame) -> DataFrame:
     """One row per distinct (manifest, eligible order) scanned onto it, with the manifest header.
 
@@ -79,9 +85,7 @@ def resolve(inputs: Inputs, eligible: DataFrame) -> DataFrame:
     Nothing that needs a partitioning follows the join on manifest_id, so Spark
     splits the rows of a consolidation manifest over several tasks as it runs.
     """
-    orders = label_orders(inputs.parcels, inputs.parcel_orders, eligible)
-    pairs = once(scanned_labels(inputs.scans).join(orders, "label"), "manifest_id", "order_id", "hub_id", "confirmed")
-    return pairs.join(manifest_headers(inputs.manifests), "manifest_id")
+    return order_pairs(inputs, eligible).join(manifest_headers(inputs.manifests), "manifest_id")
 
 
 def manifest_orders(resolved: DataFrame) -> DataFrame:

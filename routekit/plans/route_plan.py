@@ -26,7 +26,7 @@ from routekit.sources.tables import Inputs
 
 class RoutePlan:
     def __init__(self, inputs: Inputs, cfg: RouteConfig = DEFAULT, routes: DataFrame | None = None,
-                 orders: DataFrame | None = None):
+                 orders: DataFrame | None = None, resolved: DataFrame | None = None):
         """``routes`` (a DataFrame with a route_id column) limits the report to those routes.
 
         The listed routes (and those of the configured period) are picked first,
@@ -39,6 +39,9 @@ class RoutePlan:
         # ``orders`` (an order_id column) limits the orders considered; callers pass
         # every order of the routes they report, so those routes' rows are unchanged.
         self.orders = orders
+        # The manifest-order relation, where the caller already has it for all orders of the report.
+        if resolved is not None:
+            self.resolved = resolved
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         if self.cfg.materialize:

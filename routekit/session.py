@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +76,22 @@ def store(df, name: str):
     return df.sparkSession.read.parquet(path)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote in this process."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end what ``store`` wrote inside the block; the block must have used or written its results."""
+    before = set(stored)
+    try:
+        yield
+    finally:
+        release_stored(spark, [path for path in stored if path not in before])
+
+
 def release_stored(spark: SparkSession, paths: list[str], keep: DataFrame | None = None) -> None:
     """Delete tables that ``store`` wrote in this process, except those that ``keep`` reads.
 
@@ -81,6 +99,5 @@ def release_stored(spark: SparkSession, paths: list[str], keep: DataFrame | None
     """
     read = keep.inputFiles() if keep is not None else []
     for path in [p for p in paths if p in stored and not any(p in file for file in read)]:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        delete_folder(spark, path)
         stored.remove(path)

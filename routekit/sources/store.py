@@ -1,35 +1,52 @@
-"""A stored table kept as numbered versions, with a commit log.
-
-Each change writes a complete new version folder ``<path>/v=<n>``; only
-after that write succeeds is a row (version, batch_id) appended to
-``<path>/_log``.  Readers take the highest logged version, so a job stopped
-mid-write leaves at most an unlogged folder that the rerun overwrites: no
-reader ever sees a half-written version, and a batch id already in the log
-is recognised and skipped.  Only the public DataFrame reader and writer are
-used, so any storage Spark writes to works.
+"""A stored table that changes by rows, with a commit log.
+
+A commit writes a folder of its own and then logs it.  A *full* commit holds the
+whole table.  A *change* holds rows, and the keys whose earlier rows they
+replace; rows of other keys stay where they are.  An *append* only adds rows.
+Readers start from the last full commit and leave out rows whose key a later
+change names.  ``compact`` writes what readers see as a new full commit.
+
+A job stopped before the log entry leaves a folder that no reader looks at, so a
+half-written state is never visible, and a batch id already logged is skipped.
+Only the public DataFrame reader and writer are used, so any storage Spark writes
+to works.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from routekit.session import delete_folder
+
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("batch_id", T.StringType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("kind", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
 ])
+VERSION = "_version"
+FULL, CHANGE, APPEND = "full", "change", "append"
+
+# Commit folders written by this process that are not deleted yet, by table.
+_written: dict[str, set[str]] = {}
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, cluster_by: tuple[str, ...] = ()):
+    """``keys`` are the columns that name the rows a change replaces; NULL is a key like any other."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...] = (), cluster_by: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.cluster_by = cluster_by
+        self.keys = keys
+        self.cluster_by = cluster_by or keys
 
     def log(self) -> DataFrame:
         try:
@@ -39,43 +56,80 @@ class VersionedTable:
                 raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def _log_rows(self) -> list:
-        # The log holds one small row per committed batch.
-        return self.log().select("version", "batch_id").collect()
-
     def latest(self) -> int | None:
-        rows = self._log_rows()
-        return max((r.version for r in rows), default=None)
+        return self.log().agg(F.max("version")).first()[0]
 
     def applied(self, batch_id: str) -> bool:
-        return any(r.batch_id == batch_id for r in self._log_rows())
+        return not self.log().where(F.col("batch_id") == batch_id).isEmpty()
+
+    def exists(self) -> bool:
+        return self.latest() is not None
+
+    def _commits(self, version: int | None) -> list[T.Row]:
+        """The full commit that readers of a version start from, and the changes since; compaction keeps them few."""
+        log = self.log()
+        if version is not None:
+            log = log.where(F.col("version") <= version)
+        start = log.where(F.col("kind") == FULL).agg(F.max("version").alias("start"))
+        return log.join(start, F.col("version") >= F.col("start")).orderBy("version").collect()
 
     def read(self, version: int | None = None) -> DataFrame:
-        v = self.latest() if version is None else version
-        if v is None:
+        commits = self._commits(version)
+        if not commits:
             raise FileNotFoundError(f"no committed version in {self.path}")
-        return self.spark.read.parquet(f"{self.path}/v={v}")
+        rows = self.spark.read.parquet(*[f"{self.path}/{c.folder}/rows" for c in commits])
+        changes = [c for c in commits if c.kind == CHANGE]
+        if not changes:
+            return rows.drop(VERSION)
+        replaced = (self.spark.read.parquet(*[f"{self.path}/{c.folder}/replaced" for c in changes])
+                    .groupBy(*[F.col(k).alias(f"_{k}") for k in self.keys]).agg(F.max(VERSION).alias("_until")))
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys])
+        return rows.join(replaced, same & (F.col(VERSION) < F.col("_until")), "left_anti").drop(VERSION)
+
+    def _log(self, version: int, batch_id: str | None, folder: str, kind: str) -> None:
+        entry = self.spark.createDataFrame([(version, batch_id, folder, kind, dt.datetime.now())], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
 
-    def commit(self, df: DataFrame, batch_id: str) -> int:
-        """Write ``df`` as the next version and log it; returns the version number."""
-        if self.applied(batch_id):
-            return self.latest()
+    def _write(self, kind: str, rows: DataFrame, batch_id: str | None, replaced: DataFrame | None = None) -> int:
         current = self.latest()
+        kind = FULL if current is None else kind
         version = 0 if current is None else current + 1
-        out = df
+        folder = f"v{version}-{uuid.uuid4().hex}"
+        _written.setdefault(self.path, set()).add(folder)
+        out = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
         if self.cluster_by:
             out = out.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
-        out.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        entry = self.spark.createDataFrame([(version, batch_id, dt.datetime.now())], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
+        out.write.parquet(f"{self.path}/{folder}/rows")
+        if kind == CHANGE:
+            (replaced.select(*self.keys).distinct().withColumn(VERSION, F.lit(version).cast("bigint"))
+             .write.parquet(f"{self.path}/{folder}/replaced"))
+        self._log(version, batch_id, folder, kind)
         return version
 
-    def exists(self) -> bool:
-        return self.latest() is not None
-
-    def read_or_empty(self, schema: T.StructType) -> DataFrame:
-        return self.read() if self.exists() else self.spark.createDataFrame([], schema)
-
-
-def with_version(df: DataFrame, version: int) -> DataFrame:
-    return df.withColumn("version", F.lit(version).cast("int"))
+    def commit(self, df: DataFrame, batch_id: str) -> int:
+        """Make ``df`` the whole table; returns the version number."""
+        return self.latest() if self.applied(batch_id) else self._write(FULL, df, batch_id)
+
+    def append(self, rows: DataFrame, batch_id: str) -> int:
+        """Add rows beside those of the same keys."""
+        return self.latest() if self.applied(batch_id) else self._write(APPEND, rows, batch_id)
+
+    def replace(self, keys: DataFrame, rows: DataFrame, batch_id: str) -> int:
+        """Replace all rows of the given ``keys`` (a table with the key columns) by ``rows``, which hold no other keys.
+
+        Keys without new rows leave the table, and new keys join it.  Only these
+        rows and keys are written.
+        """
+        return self.latest() if self.applied(batch_id) else self._write(CHANGE, rows, batch_id, keys)
+
+    def compact(self, after: int = 1) -> None:
+        """Write the table as one full commit if at least ``after`` changes were made since the last one."""
+        if len(self._commits(None)) > after:
+            self._write(FULL, self.read(), None)
+
+    def release(self) -> None:
+        """Delete the commits this process wrote that readers of the latest version no longer need; earlier versions cannot be read afterwards."""
+        needed = {c.folder for c in self._commits(None)}
+        for folder in _written.get(self.path, set()) - needed:
+            delete_folder(self.spark, f"{self.path}/{folder}")
+            _written[self.path].remove(folder)

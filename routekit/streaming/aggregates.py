@@ -12,33 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routekit.session import scratch_tables, store
 from routekit.sources.store import VersionedTable
 from routekit.streaming import feeds
 
+# Changes that a sink collects before it is written anew as a whole.
+COMPACT_AFTER = 24
+
 
 class UpsertSink:
     """Replace updated groups (by ``keys``) in a versioned table, once per batch id."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         self.spark = spark
-        self.keys = keys
-        self.table = VersionedTable(spark, path, cluster_by=tuple(keys))
+        self.table = VersionedTable(spark, path, keys=tuple(keys))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        bid = str(batch_id)
-        if self.table.applied(bid):
+        if self.table.applied(str(batch_id)):
             return
-        updated = batch.checkpoint(eager=True)
-        if self.table.exists():
-            kept = self.table.read()
-            # Null-safe key match: a NULL key is a group like any other.
-            cond = None
-            for k in self.keys:
-                c = kept[k].eqNullSafe(updated[k])
-                cond = c if cond is None else cond & c
-            kept = kept.join(updated, cond, "left_anti")
-            updated = kept.unionByName(updated)
-        self.table.commit(updated, bid)
+        with scratch_tables(self.spark):
+            updated = store(batch, "updated_groups")
+            self.table.replace(updated, updated, str(batch_id))
+        self.table.compact(COMPACT_AFTER)
+        self.table.release()
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -51,14 +47,24 @@ def scan_consolidation(scans: DataFrame) -> DataFrame:
         F.max("scanned_at").alias("last_at"), F.max("scanned").alias("scanned"))
 
 
-def hourly_field_manifests(manifests: DataFrame, activities=("2", "25")) -> DataFrame:
-    """Delivery and occurrence manifests per hour of opening: count and distinct users."""
+USER_HOUR = ["window_start", "activity", "user_id"]
+
+
+def hourly_user_manifests(manifests: DataFrame, activities=("2", "25")) -> DataFrame:
+    """Delivery and occurrence manifests per hour of opening and user: the state kept while rows arrive.
+
+    A state row stays as small as it is however many users an hour has.
+    """
     m = manifests.select(F.trim("activity").alias("activity"), "opened_at", "user_id").where(
         F.col("activity").isin(*activities))
-    g = m.groupBy(F.window("opened_at", "1 hour").alias("w"), "activity").agg(
-        F.count(F.lit(1)).alias("manifests"), F.collect_set("user_id").alias("_users"))
-    return g.select(F.col("w.start").alias("window_start"), "activity", "manifests",
-                    F.size("_users").cast("bigint").alias("users"))
+    g = m.groupBy(F.window("opened_at", "1 hour").alias("w"), "activity", "user_id").agg(F.count(F.lit(1)).alias("manifests"))
+    return g.select(F.col("w.start").alias("window_start"), "activity", "user_id", "manifests")
+
+
+def hourly_field_manifests(by_user: DataFrame) -> DataFrame:
+    """Manifests and distinct users per hour and activity, from ``hourly_user_manifests``."""
+    return by_user.groupBy("window_start", "activity").agg(
+        F.sum("manifests").alias("manifests"), F.count("user_id").alias("users"))
 
 
 def run_aggregate(spark: SparkSession, folder: str, name: str, agg, sink_path: str, keys: list[str],

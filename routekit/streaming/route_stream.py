@@ -1,19 +1,17 @@
 """Route reports maintained from streams of manifests, scans and tickets.
 
-Each micro-batch is handled in ``foreachBatch``:
-
-1. its raw rows are stored under the state folder, one sub-folder per batch
-   id (a replayed batch rewrites the same folder, so nothing is doubled);
-2. the routes its rows can change are found: routes named by new manifest
-   or scan rows, and routes carrying an order reached from new manifests,
-   new scans or new tickets;
-3. the report rows of exactly those routes are recomputed over all rows
-   stored so far, restricted to the orders of those routes, and replace
-   the earlier rows of the same routes in a VersionedTable sink whose
-   commit is keyed by the batch id.
-
-Late scans or tickets therefore still change closed routes, and the result
-after all rows equals the batch report over the full tables.
+No raw scan is kept.  Each micro-batch turns its scans into (manifest, order)
+pairs and adds them to a stored index, which leads from orders to the routes
+that carry them.  So a batch is handled in ``foreachBatch`` like this:
+
+1. its pairs, manifests and tickets are appended to the state;
+2. the index gives the orders that they touch, and the routes carrying these;
+3. the report rows of exactly those routes are computed from the pairs of their
+   orders, and replace the earlier rows of the same routes in the sink.
+
+Every table of the state logs its batches, so a batch repeated after a stop adds
+nothing twice, wherever the stop was.  Late scans or tickets still change closed
+routes, and the result after all rows equals the batch report over the full tables.
 """
 
 from __future__ import annotations
@@ -22,106 +20,76 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from routekit.config import DEFAULT, RouteConfig
 from routekit.operators import manifests as M
 from routekit.plans.route_plan import RoutePlan
+from routekit.session import scratch_tables, store
 from routekit.sources.store import VersionedTable
 from routekit.sources.tables import Inputs
 from routekit.streaming import feeds
+from routekit.streaming.aggregates import COMPACT_AFTER
 
 
 class RouteReportStream:
-    """Keeps ``report(plan)`` (rows keyed by route_id) current as streamed rows arrive."""
+    """Keeps ``report(plan)`` (rows keyed by route_id) current as streamed rows arrive.
+
+    ``static`` holds the tables that do not arrive as streams: hubs, orders and parcels.
+    """
 
     def __init__(self, spark: SparkSession, static: Inputs, state_dir: str,
-                 report: Callable[[RoutePlan], DataFrame], key: str = "route_id",
-                 streamed: tuple[str, ...] = feeds.STREAMED, cfg: RouteConfig = DEFAULT):
-        self.spark = spark
-        self.static = static
-        self.state_dir = state_dir.rstrip("/")
-        self.report = report
-        self.key = key
-        self.streamed = streamed
-        self.cfg = cfg
-        self.sink = VersionedTable(spark, f"{self.state_dir}/sink", cluster_by=(key,))
-
-    # -- state -----------------------------------------------------------------
-    def _raw_path(self, name: str) -> str:
-        return f"{self.state_dir}/raw/{name}"
-
-    def state_inputs(self) -> Inputs:
-        """Static tables plus every streamed row stored so far."""
-        frames = {}
-        for name in self.streamed:
-            empty = self.static.as_dict()[name].limit(0)
-            try:
-                frames[name] = self.spark.read.schema(empty.schema).parquet(self._raw_path(name)).select(*empty.columns)
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                frames[name] = empty
-        return self.static.replace(**frames)
-
-    # -- affected keys -----------------------------------------------------------
-    def touched_routes(self, state: Inputs, new: dict[str, DataFrame]) -> DataFrame:
-        plan = RoutePlan(state, self.cfg)
-        ids = []
-        if "manifests" in new:
-            ids.append(new["manifests"].select("manifest_id"))
-        if "scans" in new:
-            ids.append(new["scans"].select("manifest_id"))
-        orders = []
-        if ids:
-            manifests = ids[0]
-            for other in ids[1:]:
-                manifests = manifests.unionByName(other)
-            manifests = manifests.distinct()
-            # Orders reached from the touched manifests (restricted before the joins).
-            scans = state.scans.join(manifests, "manifest_id", "left_semi")
-            lo = M.label_orders(state.parcels, state.parcel_orders, plan.eligible_orders)
-            orders.append(M.scanned_labels(scans).join(lo, "label").select("order_id"))
-            direct = manifests.select(F.col("manifest_id").alias("route_id"))
-        else:
-            direct = None
-        if "tickets" in new:
-            orders.append(new["tickets"].select("order_id"))
-        routes = direct
-        if orders:
-            o = orders[0]
-            for other in orders[1:]:
-                o = o.unionByName(other)
-            via = RoutePlan(state, self.cfg, orders=o).route_orders_wide.select("route_id")
-            routes = via if routes is None else routes.unionByName(via)
-        return routes.distinct()
-
-    def refresh(self, state: Inputs, routes: DataFrame, batch_id: str) -> None:
-        routes = routes.checkpoint(eager=True)
-        fresh = self.report(RoutePlan(state, self.cfg, routes=routes))
-        if self.sink.exists():
-            old = self.sink.read()
-            fresh = (old.join(routes.withColumnRenamed("route_id", self.key), self.key, "left_anti")
-                     .select(*old.columns).unionByName(fresh))
-        self.sink.commit(fresh, batch_id)
-
-    # -- the streaming query ---------------------------------------------------
+                 report: Callable[[RoutePlan], DataFrame], cfg: RouteConfig = DEFAULT):
+        self.spark, self.static, self.report, self.cfg = spark, static, report, cfg
+        folder = state_dir.rstrip("/")
+        self.pairs = VersionedTable(spark, f"{folder}/pairs", cluster_by=("order_id",))
+        self.manifests = VersionedTable(spark, f"{folder}/manifests", cluster_by=("manifest_id",))
+        self.tickets = VersionedTable(spark, f"{folder}/tickets", cluster_by=("order_id",))
+        self.sink = VersionedTable(spark, f"{folder}/sink", keys=("route_id",))
+
+    def new_pairs(self, scans: DataFrame) -> DataFrame:
+        """The manifest-order pairs of a batch of scans; only parcels with their labels are joined."""
+        parcels = self.static.parcels.join(scans.select("label").distinct(), "label", "left_semi")
+        return M.order_pairs(self.static.replace(scans=scans, parcels=parcels), RoutePlan(self.static, self.cfg).eligible_orders)
+
+    def touched(self, pairs: DataFrame, manifests: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Routes carrying any of the orders, and the manifest-order relation that their report needs.
+
+        That takes all orders of a closed route.  A route still open has no
+        events yet: it comes with the given orders only, however many it carries.
+        """
+        carriers = pairs.join(orders, "order_id", "left_semi").select("manifest_id").distinct()
+        routes = store(manifests.where((F.trim("activity") == self.cfg.route_activity) & (F.col("validated") == 1))
+                       .join(carriers, "manifest_id", "left_semi").select(F.col("manifest_id").alias("route_id"), "closed_at"), "routes")
+        closed = routes.where(F.col("closed_at").isNotNull()).select(F.col("route_id").alias("manifest_id"))
+        needed = orders.unionByName(pairs.join(closed, "manifest_id", "left_semi").select("order_id")).distinct()
+        relation = pairs.join(needed, "order_id", "left_semi").distinct().join(M.manifest_headers(manifests), "manifest_id")
+        return routes.select("route_id"), store(relation, "manifest_orders")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         bid = str(batch_id)
         if self.sink.applied(bid):
             return
-        new = {}
-        for name in self.streamed:
-            rows = feeds.unpack(batch, name)
-            rows.write.mode("overwrite").parquet(f"{self._raw_path(name)}/batch={batch_id}")
-            new[name] = self.spark.read.parquet(f"{self._raw_path(name)}/batch={batch_id}")
-        state = self.state_inputs()
-        self.refresh(state, self.touched_routes(state, new), bid)
+        with scratch_tables(self.spark):
+            batch = store(batch, "arrived")
+            scans, new_manifests, new_tickets = [feeds.unpack(batch, name) for name in ("scans", "manifests", "tickets")]
+            new_pairs = store(self.new_pairs(scans), "new_pairs")
+            self.pairs.append(new_pairs, bid)
+            self.manifests.append(new_manifests, bid)
+            self.tickets.append(new_tickets, bid)
+            pairs, manifests, tickets = self.pairs.read(), self.manifests.read(), self.tickets.read()
+            orders = (new_pairs.select("order_id").unionByName(new_tickets.select("order_id"))
+                      .unionByName(pairs.join(new_manifests, "manifest_id", "left_semi").select("order_id")))
+            routes, relation = self.touched(pairs, manifests, store(orders.distinct(), "orders"))
+            plan = RoutePlan(self.static.replace(manifests=manifests, tickets=tickets), self.cfg, routes=routes, resolved=relation)
+            self.sink.replace(routes, self.report(plan), bid)
+        for table in (self.pairs, self.manifests, self.tickets, self.sink):
+            table.compact(COMPACT_AFTER)
+            table.release()
 
     def start(self, folders: dict[str, str], checkpoint: str, files_per_batch: int | None = 1,
               available_now: bool = True):
         streams = [feeds.envelope(feeds.read_stream(self.spark, folders[n], n, files_per_batch), n)
-                   for n in self.streamed]
+                   for n in feeds.STREAMED]
         u = streams[0]
         for s in streams[1:]:
             u = u.unionByName(s)

@@ -16,9 +16,11 @@ from pyspark.sql.utils import AnalysisException
 from routekit.config import DEFAULT, RouteConfig
 from routekit.operators.tickets import FIELD_EVENT_COLUMNS
 from routekit.plans.route_plan import RoutePlan
+from routekit.session import scratch_tables, store
 from routekit.sources.store import VersionedTable
 from routekit.sources.tables import Inputs
 from routekit.streaming import feeds
+from routekit.streaming.aggregates import COMPACT_AFTER
 
 
 def occurrence_rows(plan: RoutePlan) -> DataFrame:
@@ -31,7 +33,7 @@ class TicketReconciliationStream:
         self.static = static
         self.state_dir = state_dir.rstrip("/")
         self.cfg = cfg
-        self.sink = VersionedTable(spark, f"{self.state_dir}/sink", cluster_by=("order_id",))
+        self.sink = VersionedTable(spark, f"{self.state_dir}/sink", keys=("order_id",))
 
     def tickets(self) -> DataFrame:
         base = self.static.tickets
@@ -45,7 +47,8 @@ class TicketReconciliationStream:
 
     def initialise(self) -> None:
         if not self.sink.exists():
-            self.sink.commit(occurrence_rows(RoutePlan(self.static.replace(tickets=self.tickets()), self.cfg)), "initial")
+            with scratch_tables(self.spark):
+                self.sink.commit(occurrence_rows(RoutePlan(self.static.replace(tickets=self.tickets()), self.cfg)), "initial")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         bid = str(batch_id)
@@ -54,12 +57,12 @@ class TicketReconciliationStream:
         rows = feeds.unpack(batch, "tickets")
         path = f"{self.state_dir}/raw/batch={batch_id}"
         rows.write.mode("overwrite").parquet(path)
-        orders = self.spark.read.parquet(path).select("order_id").distinct().checkpoint(eager=True)
-        inputs = self.static.replace(tickets=self.tickets())
-        fresh = occurrence_rows(RoutePlan(inputs, self.cfg, orders=orders))
-        old = self.sink.read()
-        merged = old.join(orders, "order_id", "left_anti").select(*old.columns).unionByName(fresh)
-        self.sink.commit(merged, bid)
+        with scratch_tables(self.spark):
+            orders = store(self.spark.read.parquet(path).select("order_id").distinct(), "orders")
+            inputs = self.static.replace(tickets=self.tickets())
+            self.sink.replace(orders, occurrence_rows(RoutePlan(inputs, self.cfg, orders=orders)), bid)
+        self.sink.compact(COMPACT_AFTER)
+        self.sink.release()
 
     def start(self, folder: str, checkpoint: str, files_per_batch: int | None = 1, available_now: bool = True):
         self.initialise()

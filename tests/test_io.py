@@ -1,6 +1,10 @@
 """Round trips through the sinks and the versioned store."""
 
 import datetime as dt
+import random
+
+import pytest
+from pyspark.sql import Row
 
 from routekit import schemas
 from routekit.sources.sinks import read_csv, write_csv, write_timeline
@@ -41,11 +45,49 @@ def test_versioned_table_skips_a_repeated_batch(spark, scratch):
     assert t.commit(a.union(a), "b2") == 1 and t.read().count() == 2
 
 
-def test_versioned_table_ignores_unlogged_write(spark, scratch):
-    t = VersionedTable(spark, f"{scratch}/v")
-    t.commit(spark.createDataFrame([(1,)], "k int"), "b1")
-    # A stop after writing a version folder but before logging it.
-    spark.createDataFrame([(9,), (9,)], "k int").write.parquet(f"{scratch}/v/v=1")
-    assert [r.k for r in t.read().collect()] == [1]
-    t.commit(spark.createDataFrame([(2,)], "k int"), "b2")
-    assert [r.k for r in t.read().collect()] == [2]
+def test_stop_before_the_log_changes_nothing(spark, scratch, monkeypatch):
+    t = VersionedTable(spark, f"{scratch}/v", keys=("k",))
+    t.commit(spark.createDataFrame([(1, 1), (2, 1)], "k int, v int"), "b1")
+    new = spark.createDataFrame([(1, 2)], "k int, v int")
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "_log", lambda *entry: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            t.replace(new, new, "b2")
+    assert sorted(t.read().collect()) == [(1, 1), (2, 1)]
+    t.replace(new, new, "b2")
+    assert sorted(t.read().collect()) == [(1, 2), (2, 1)]
+
+
+def test_random_changes_equal_a_dictionary(spark, scratch):
+    """Keys hold several rows, leave the table, come back, and one of them is NULL."""
+    draw = random.Random(3)
+    t = VersionedTable(spark, f"{scratch}/v", keys=("a", "b"))
+    held = {}
+    for batch in range(7):
+        keys = {(draw.choice([None, 1, 2, 3]), draw.choice(["x", "y"])) for _ in range(4)}
+        new = {k: [batch * 10 + i for i in range(draw.randint(0, 2))] for k in keys}
+        rows = [(*k, v) for k, values in new.items() for v in values]
+        keys_table, rows_table = spark.createDataFrame(sorted(keys, key=str), "a int, b string"), spark.createDataFrame(rows, "a int, b string, v int")
+        if batch == 3:
+            t.append(rows_table, "b3")
+            held |= {k: held.get(k, []) + v for k, v in new.items()}
+        else:
+            for _ in range(2):
+                t.replace(keys_table, rows_table, f"b{batch}")
+            held |= new
+        if batch == 4:
+            t.compact()
+            t.release()
+        assert sorted(map(str, t.read().collect())) == sorted(str(Row(a=k[0], b=k[1], v=v)) for k, values in held.items() for v in values)
+    before = t.read(t.latest() - 1).count()
+    t.compact()
+    assert t.read(t.latest() - 2).count() == before
+
+
+def test_change_writes_only_its_rows(spark, scratch):
+    t = VersionedTable(spark, f"{scratch}/v", keys=("id",))
+    t.commit(spark.range(10_000), "all")
+    few = spark.range(3)
+    t.replace(few, few, "few")
+    folder = t.log().where("batch_id = 'few'").first().folder
+    assert spark.read.parquet(f"{scratch}/v/{folder}/rows").count() == 3 and t.read().count() == 10_000
