@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routekit.functions.geo import haversine_m
 from routekit.operators.ranking import top_k
+from routekit.session import store
 
 
 def delivery_points(deliveries_wide: DataFrame) -> DataFrame:
@@ -66,49 +69,59 @@ def delivery_hotspot_clusters(deliveries_wide: DataFrame, k: int = 6) -> DataFra
         F.count(F.lit(1)).alias("deliveries"), F.avg("_d").alias("mean_distance_m"), F.max("_d").alias("max_distance_m"))
 
 
-def rejection_examples(occurrences_wide: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Occurrence-ticket pairs on the same day with a known flag, with their features."""
-    t = tickets.where(F.col("created_at").isNotNull() & F.col("rejected").isNotNull()).select(
+FOLDS = 5
+
+
+def rejection_pairs(occurrences_wide: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Occurrence-ticket pairs on the same day with their features; ``rejected`` is NULL where the ticket is undecided.
+
+    All pairs of an order share a fold, so repeated tickets never stand on both sides of a fit.
+    """
+    t = tickets.where(F.col("created_at").isNotNull()).select(
         "order_id", F.to_date("created_at").alias("_day"), "rejected", "created_at",
         F.coalesce(F.lower(F.trim("category")), F.lit("unknown")).alias("category"))
     o = occurrences_wide.select("manifest_id", "order_id", "hub_id", "event_ts", "event_user", "lat", "lon",
                                 F.to_date("event_ts").alias("_day"))
     return (o.join(t, ["order_id", "_day"]).drop("_day")
-            .withColumn("hour", F.hour("event_ts").cast("double"))
-            .withColumn("weekday", F.dayofweek("event_ts").cast("double"))
+            .withColumn("hour", F.hour("event_ts").cast("string"))
+            .withColumn("weekday", F.dayofweek("event_ts").cast("string"))
             .withColumn("delay_hours", (F.unix_timestamp("created_at") - F.unix_timestamp("event_ts")) / 3600.0)
             .withColumn("gps_ok", (F.col("lat").isNotNull() & ~((F.col("lat") == 0) & (F.col("lon") == 0))).cast("double"))
             .withColumn("hub", F.col("hub_id").cast("string"))
-            .withColumn("driver", F.coalesce(F.col("event_user"), F.lit("unknown")))
+            .withColumn("driver", F.coalesce(F.trim("event_user"), F.lit("unknown")))
             .withColumn("label", F.col("rejected").cast("double"))
-            .withColumn("split", F.when(F.pmod(F.xxhash64("manifest_id", "order_id", "created_at"), F.lit(5)) == 0,
-                                        "test").otherwise("train")))
+            .withColumn("fold", F.pmod(F.xxhash64("order_id"), F.lit(FOLDS)).cast("int")))
 
 
-def occurrence_rejection_model(occurrences_wide: DataFrame, tickets: DataFrame):
-    """Fit a logistic regression of the rejected flag; returns (model, held-out predictions).
+def occurrence_rejection_model(occurrences_wide: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The chance that the ticket of a failed attempt is rejected, for every occurrence-ticket pair, decided or not.
 
-    Features: ticket category, order hub and driver (one-hot), hour and
-    weekday of the attempt, ticket delay and GPS quality.  The split is a
-    deterministic hash, so the held-out fifth never influences the fit.
+    A logistic regression on ticket category, order hub, driver, hour and weekday
+    of the attempt, ticket delay and GPS quality.  It is fitted once for each fold,
+    on the decided pairs of the other folds, and scores the pairs of its own: no
+    pair is scored by a model that knows its order's outcome.  Categories are hashed, so no list
+    of drivers is gathered.  Where the other folds hold no decided pair,
+    ``p_rejected`` and ``predicted`` are NULL.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-
-    ex = rejection_examples(occurrences_wide, tickets).checkpoint(eager=True)
-    cats = ["category", "hub", "driver"]
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
-    ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["hour", "weekday", "delay_hours", "gps_ok"],
-                          outputCol="features", handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[*idx, ohe, vec, lr]).fit(ex.where(F.col("split") == "train"))
-    scored = model.transform(ex.where(F.col("split") == "test"))
+    from pyspark.ml.feature import FeatureHasher
     from pyspark.ml.functions import vector_to_array
 
-    out = scored.select("manifest_id", "order_id", "created_at", "category", "hub_id", "event_user",
-                        F.col("label").cast("int").alias("rejected"),
-                        vector_to_array("probability")[1].alias("p_rejected"),
-                        F.col("prediction").cast("int").alias("predicted"))
-    return model, out
+    pairs = store(rejection_pairs(occurrences_wide, tickets), "rejection_pairs")
+    decided = pairs.where(F.col("label").isNotNull())
+    sizes = {r.fold: r["count"] for r in decided.groupBy("fold").count().collect()}
+    hashed = FeatureHasher(inputCols=["category", "hub", "driver", "hour", "weekday", "delay_hours", "gps_ok"], outputCol="features",
+                           numFeatures=1 << 16)
+    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    known = ["manifest_id", "order_id", "created_at", "category", "hub_id", "event_user", "rejected"]
+    scored = []
+    for fold in range(FOLDS):
+        own = pairs.where(F.col("fold") == fold)
+        if sum(sizes.values()) == sizes.get(fold, 0):
+            scored.append(own.select(*known, F.lit(None).cast("double").alias("p_rejected"), F.lit(None).cast("int").alias("predicted")))
+            continue
+        model = Pipeline(stages=[hashed, regression]).fit(decided.where(F.col("fold") != fold))
+        scored.append(model.transform(own).select(*known, vector_to_array("probability")[1].alias("p_rejected"),
+                                                  F.col("prediction").cast("int").alias("predicted")))
+    return reduce(DataFrame.unionByName, scored)

@@ -272,8 +272,8 @@ def delivery_hotspot_clusters(spark, source):
 
 
 def occurrence_rejection_model(spark, source, tickets=None):
-    """Held-out predictions of the rejection model (the fitted model is not returned here)."""
+    """The chance that each ticket of a failed attempt is rejected."""
     from routekit.operators.models import occurrence_rejection_model as fit
 
     p = plan(spark, source, tickets)
-    return fit(p.occurrences_wide, p.inputs.tickets)[1]
+    return fit(p.occurrences_wide, p.inputs.tickets)

@@ -87,8 +87,9 @@ class VersionedTable:
         return rows.join(replaced, same & (F.col(VERSION) < F.col("_until")), "left_anti").drop(VERSION)
 
     def _log(self, version: int, batch_id: str | None, folder: str, kind: str) -> None:
-        entry = self.spark.createDataFrame([(version, batch_id, folder, kind, dt.datetime.now())], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
+        values = [version, batch_id, folder, kind, dt.datetime.now().isoformat(" ")]
+        entry = self.spark.range(1, numPartitions=1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, LOG_SCHEMA)])
+        entry.write.mode("append").parquet(f"{self.path}/_log")
 
     def _write(self, kind: str, rows: DataFrame, batch_id: str | None, replaced: DataFrame | None = None) -> int:
         current = self.latest()

@@ -160,12 +160,42 @@ def test_approx_distinct_within_tolerance(spark, data_dir):
     assert ((m.orders_a - m.orders_e).abs() <= 0.05 * m.orders_e).all()
 
 
-def test_rejection_model_beats_chance_or_majority(spark, data_dir):
-    from routekit.plans import jobs
-
-    pred = jobs.occurrence_rejection_model(spark, f"{data_dir}/sf0.01").toPandas()
-    assert len(pred) > 0
-    assert pred.p_rejected.between(0, 1).all()
-    accuracy = (pred.predicted == pred.rejected).mean()
-    majority = max(pred.rejected.mean(), 1 - pred.rejected.mean())
-    assert accuracy >= majority - 0.1
+def rejection_rows(n, reject):
+    """Made-up attempts with a ticket each; one in ten is undecided."""
+    draw = random.Random(4)
+    at = dt.datetime(2026, 1, 10, 9)
+    occurrences, tickets = [], []
+    for i in range(n):
+        driver, category = f"d{draw.randrange(30)}", draw.choice(["Avaria", " avaria", "Ausente", None])
+        occurrences.append((f"m{i}", i, draw.randrange(5), at, driver, 1.0, 1.0))
+        tickets.append((i, at + dt.timedelta(hours=2), None if i % 10 == 0 else int(reject(driver, category)), category))
+    return occurrences, tickets
+
+
+def rejection_scores(spark, occurrences, tickets):
+    from routekit.operators.models import occurrence_rejection_model
+    from routekit.schemas import TICKETS
+
+    table = spark.createDataFrame(occurrences, "manifest_id string, order_id bigint, hub_id bigint, event_ts timestamp_ntz, event_user string, lat double, lon double")
+    return occurrence_rejection_model(table, spark.createDataFrame(tickets, TICKETS)).toPandas()
+
+
+def test_rejection_model_finds_a_known_pattern(spark):
+    """Damage claims of even drivers are rejected, and no others."""
+    pattern = lambda driver, category: (category or "").strip().lower() == "avaria" and int(driver[1:]) % 2 == 0
+    occurrences, tickets = rejection_rows(3000, pattern)
+    got = rejection_scores(spark, occurrences, tickets)
+    assert sorted(got.order_id) == list(range(3000)) and got.rejected.isna().sum() == 300
+    want = {i: pattern(o[4], t[3]) for i, (o, t) in enumerate(zip(occurrences, tickets))}
+    truth = got.order_id.map(want)
+    for part in (got.rejected.isna(), got.rejected.notna()):
+        ranks = got.p_rejected[part].rank()
+        wins = truth[part]
+        auc = (ranks[wins].sum() - wins.sum() * (wins.sum() + 1) / 2) / (wins.sum() * (~wins).sum())
+        assert auc > 0.9
+
+
+def test_rejection_model_without_decisions(spark):
+    occurrences, tickets = rejection_rows(1, lambda *_: True)
+    assert rejection_scores(spark, occurrences, tickets).p_rejected.isna().all()
+    assert len(rejection_scores(spark, [], [])) == 0
