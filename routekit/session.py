@@ -20,6 +20,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Deletes the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str | None = None, app: str = "routekit", conf: dict | None = None) -> SparkSession:
     """Create or fetch a session with the settings above applied."""
     builder = SparkSession.builder.appName(app)
@@ -68,12 +72,20 @@ def store(df, name: str):
     and the stored table is columnar: later readers that need a few columns or
     a filter get column pruning and pushed-down predicates on it.  A lost
     executor costs nothing once the table is written; the files live on the
-    cluster's shared storage, not on any one machine.
+    cluster's shared storage, not on any one machine.  What the executors
+    shuffled for it is deleted at once, so a job of many steps needs the disk of
+    one step beside its stored tables.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.mode("error").parquet(path)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("error").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     stored.append(path)
-    return df.sparkSession.read.parquet(path)
+    return spark.read.parquet(path)
 
 
 def delete_folder(spark: SparkSession, path: str) -> None:
