@@ -1,17 +1,22 @@
 """Removing lines that repeat across a corpus, exactly or with a few characters changed.
 
-If two lines differ in at most d edits and one is cut into d + 1 segments, at
-least one segment occurs unchanged in the other, close to its own place.  So
-lines are indexed by their segments, and every line looks up those parts of
-itself where a segment of an equally long or slightly shorter line could stand.
-Lines that meet there are compared by edit distance.
+If two lines differ in at most d edits and one is cut into d + 1 segments, some
+segment stands unchanged in the other, moved by no more places than there are
+segments before it.  So lines are indexed by their segments, and every line
+looks up the parts of itself where a segment of an equally long or slightly
+shorter line could stand.  Lines that meet there are compared by edit distance.
+
+Segments are laid out by a length that many lines share, the next lower one of a
+scale with four steps to each doubling.  A line then meets all lengths of a step
+with the same few lookups; the characters beyond the last segment only count
+when lines are compared.
 
 Many lines may share a segment, as copies of a text with other words changed
 do.  So before their texts are fetched, lines must also agree in which letters
 occur an odd number of times: one edit changes that for two letters at most.
 
 The longer a line, the more edits it may differ by.  Of two lines, the shorter
-decides, so a line looks up each shorter length with that length's own segments.
+decides.
 """
 
 from __future__ import annotations
@@ -29,27 +34,25 @@ def allowed(length: str, edits: int | None) -> str:
     return f"length(bin({length} div 32))" if edits is None else str(edits)
 
 
-def _key(length: str, edits: str, part: str, move: str) -> str:
-    """The key of a segment of a line of this length, read ``move`` characters beside its place; later segments take the remainder."""
-    base, short = f"({length} div ({edits} + 1))", f"({edits} + 1 - {length} % ({edits} + 1))"
-    return f"xxhash64({length}, {part}, substring(line, {part} * {base} + greatest(0, {part} - {short}) + {move} + 1, {base} + int({part} >= {short})))"
-
+def step(length: str) -> str:
+    """The length by which a line of this length is cut, as SQL: its three highest binary digits, then zeros."""
+    zeros = f"greatest(length(bin({length})) - 3, 0)"
+    return f"shiftleft(shiftright({length}, {zeros}), {zeros})"
 
-def index_keys(edits: int | None) -> Column:
-    """The keys under which a line with columns line and length is found."""
-    return F.expr(f"transform(array({allowed('length', edits)}), e -> transform(sequence(0, e), i -> {_key('length', 'e', 'i', '0')}))[0]")
 
+# For each number of edits up to that of the longest text that Spark can hold: the
+# segments, and how far beside its place each is looked up.  If i edits lie before the first
+# segment that is met, at most the others lie behind it, which bounds moves to the left.
+MOST_EDITS = 27
+PROBES = [[[i, move] for i in range(e + 1) for move in range(-min(i, e - i), i + 1)] for e in range(MOST_EDITS + 1)]
+SEGMENTS = [[[i, 0] for i in range(e + 1)] for e in range(MOST_EDITS + 1)]
 
-def probe_keys(edits: int | None) -> Column:
-    """The keys a line looks up, for lines as long or shorter by no more edits than those allow.
 
-    Segment i can only be met if at most i edits lie before it, or at most
-    e - i of the e allowed ones behind it; other places need not be looked up.
-    """
-    lengths = f"""filter(transform(sequence(0, {allowed('length', edits)}), less -> struct(less, length - less AS n, {allowed('(length - less)', edits)} AS e)),
-        t -> t.less <= t.e)"""
-    return F.expr(f"""flatten(transform({lengths}, t -> flatten(transform(sequence(0, t.e), i ->
-        transform(sequence(greatest(-i, t.less - t.e + i), least(i, t.less + t.e - i)), move -> {_key('t.n', 't.e', 'i', 'move')})))))""")
+def keys(lines: DataFrame, grids: str, places: list) -> DataFrame:
+    """(key, tag) for the segments of each line at the given places; ``grids`` is SQL for an array of (size, e), the lengths to cut by and their edits."""
+    return (lines.select("tag", "line", F.expr(f"inline({grids})"))
+            .select("tag", "line", "size", "e", F.explode(F.lit(places)[F.col("e")]).alias("at"))
+            .select(F.expr("xxhash64(size, at[0], substring(line, at[0] * (size div (e + 1)) + at[1] + 1, size div (e + 1)))").alias("key"), "tag"))
 
 
 PLACES = 10**12  # lines a document may have; the place of a line is doc_id * PLACES + its number
@@ -64,22 +67,33 @@ def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 LETTERS = " etaoinshrdlucm,."
+# The lowest bits of a tag: five for the allowed edits, then one for each letter.
+EDIT_BITS, PARITY_BITS = 5, len(LETTERS)
 
 
-def described(lines: DataFrame) -> DataFrame:
-    """Adds length, odd (which of some frequent letters occur an odd number of times), and h and g, two hashes that stand for the line."""
-    odd = " | ".join(f"shiftleft((octet_length(line) - octet_length(replace(line, '{c}', ''))) & 1, {i})" for i, c in enumerate(LETTERS))
-    return lines.withColumns({"length": F.length("line"), "odd": F.expr(odd), "h": F.xxhash64("line"), "g": F.xxhash64(F.lit(1), "line")})
+def described(lines: DataFrame, edits: int | None = None) -> DataFrame:
+    """Adds length, h and g, two hashes that stand for the line, and tag: a part of h beside the allowed edits and the letters that occur an odd number of times."""
+    odd = " | ".join(f"shiftleft((octet_length(line) - octet_length(replace(line, '{c}', ''))) & 1, {EDIT_BITS + i})" for i, c in enumerate(LETTERS))
+    held = EDIT_BITS + PARITY_BITS
+    return (lines.withColumns({"length": F.length("line"), "h": F.xxhash64("line"), "g": F.xxhash64(F.lit(1), "line")})
+            .withColumn("tag", F.expr(f"shiftleft(shiftright(h, {held}), {held}) | {odd} | {allowed('length', edits)}")))
 
 
 def close_lines(lines: DataFrame, edits: int | None = None) -> DataFrame:
     """Pairs (later, earlier) of the places of different lines within the edits ``allowed`` for the shorter one; ``lines`` comes from ``described``."""
-    index = lines.select("h", "odd", F.expr(f"tinyint({allowed('length', edits)})").alias("edits"), F.explode(index_keys(edits)).alias("key"))
-    probe = lines.select(F.col("h").alias("other"), F.col("odd").alias("other_odd"), F.explode(probe_keys(edits)).alias("key"))
-    met = (probe.join(index, "key").where("h <> other AND bit_count(odd ^ other_odd) <= 2 * edits")
-           .select(F.greatest("h", "other").alias("a"), F.least("h", "other").alias("b"), "edits").distinct())
-    text = [lines.select(F.col("h").alias(c), F.col("place").alias(f"{c}_place"), F.col("line").alias(f"{c}_line")) for c in ("a", "b")]
-    both = met.join(text[0], "a").join(text[1], "b").where("levenshtein(a_line, b_line, int(edits)) >= 0")
+    own = f"array(struct({step('length')} AS size, {allowed('length', edits)} AS e))"
+    shorter = "(length - less)"
+    near = f"""array_distinct(transform(filter(sequence(0, least({allowed('length', edits)}, length)), less -> less <= {allowed(shorter, edits)}),
+        less -> struct({step(shorter)} AS size, {allowed(shorter, edits)} AS e)))"""
+    lines = lines.select("tag", "line", "length", "place")
+    index = keys(lines, own, SEGMENTS)
+    probe = keys(lines, near, PROBES).withColumnRenamed("tag", "other")
+    edit_mask, parity_mask = (1 << EDIT_BITS) - 1, ((1 << PARITY_BITS) - 1) << EDIT_BITS
+    fewest = f"int(least(a & {edit_mask}L, b & {edit_mask}L))"
+    met = store(probe.join(index, "key").where(f"tag <> other AND bit_count((tag ^ other) & {parity_mask}L) <= 2 * least(tag & {edit_mask}L, other & {edit_mask}L)")
+                .select(F.greatest("tag", "other").alias("a"), F.least("tag", "other").alias("b")).distinct(), "lines_met")
+    text = [lines.select(F.col("tag").alias(c), F.col("place").alias(f"{c}_place"), F.col("line").alias(f"{c}_line")) for c in ("a", "b")]
+    both = met.join(text[0], "a").join(text[1], "b").where(f"levenshtein(a_line, b_line, {fewest}) >= 0")
     return both.select(F.greatest("a_place", "b_place").alias("later"), F.least("a_place", "b_place").alias("earlier"))
 
 
@@ -99,7 +113,7 @@ def repeated_lines(documents: DataFrame, edits: int | None = None, min_chars: in
     no repeat.  ``doc`` tells rows with the same id and different texts apart.
     """
     found = _lines(documents, id_column, text_column)
-    distinct = store(described(found.groupBy("line").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n"))), "lines")
+    distinct = store(described(found.groupBy("line").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n")), edits), "lines")
     links = store(close_lines(distinct.where(F.col("length") >= min_chars), edits), "line_links")
     degree = (links.select(F.explode(F.array("later", "earlier")).alias("place")).groupBy("place").agg(F.count(F.lit(1)).alias("n_links")))
     groups = connected_components(links, "later", "earlier").join(degree, F.col("node") == F.col("place")).drop("place")

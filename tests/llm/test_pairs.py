@@ -76,7 +76,7 @@ def test_close_lines_equal_all_pairs(spark, edits):
     draw = random.Random(edits)
     base = ["".join(draw.choice("abé\U0001f600") for _ in range(draw.randint(12, 20))) for _ in range(15)]
     lines = sorted({edited(draw, draw.choice(base), draw.randint(0, 4)) for _ in range(150)})
-    table = line_dedup.described(spark.createDataFrame(list(enumerate(lines)), "place bigint, line string"))
+    table = line_dedup.described(spark.createDataFrame(list(enumerate(lines)), "place bigint, line string"), edits)
     got = [(r.earlier, r.later) for r in line_dedup.close_lines(table, edits).collect()]
     want = [(i, j) for j in range(len(lines)) for i in range(j) if edit_distance(lines[i], lines[j]) <= edits]
     assert sorted(got) == sorted(want)
