@@ -12,8 +12,9 @@ with the same few lookups; the characters beyond the last segment only count
 when lines are compared.
 
 Many lines may share a segment, as copies of a text with other words changed
-do.  So before their texts are fetched, lines must also agree in which letters
-occur an odd number of times: one edit changes that for two letters at most.
+do.  So before their texts are fetched, lines must also agree in length and in
+which letters occur an odd number of times: one edit changes the length by one
+at most, and that of two letters.
 
 The longer a line, the more edits it may differ by.  Of two lines, the shorter
 decides.
@@ -66,17 +67,19 @@ def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
             .withColumn("place", F.expr(f"CAST(doc_id AS DECIMAL(19,0)) * {PLACES} + line_no").cast("decimal(38,0)")))
 
 
-LETTERS = " etaoinshrdlucm,."
-# The lowest bits of a tag: five for the allowed edits, then one for each letter.
-EDIT_BITS, PARITY_BITS = 5, len(LETTERS)
+LETTERS = "etaoinsr"
+# The lowest bits of a tag: the allowed edits, the length without its higher digits, then one for each letter.
+EDITS = (1 << 5) - 1
+LENGTH_AT, LENGTHS = 5, (1 << 10) - 1
+PARITY_AT, PARITY = 15, (1 << len(LETTERS)) - 1
+HASH_AT = PARITY_AT + len(LETTERS)
 
 
 def described(lines: DataFrame, edits: int | None = None) -> DataFrame:
-    """Adds length, h and g, two hashes that stand for the line, and tag: a part of h beside the allowed edits and the letters that occur an odd number of times."""
-    odd = " | ".join(f"shiftleft((octet_length(line) - octet_length(replace(line, '{c}', ''))) & 1, {EDIT_BITS + i})" for i, c in enumerate(LETTERS))
-    held = EDIT_BITS + PARITY_BITS
+    """Adds length, h and g, two hashes that stand for the line, and tag: a part of h beside the allowed edits, the length and the letters that occur an odd number of times."""
+    odd = " | ".join(f"shiftleft((octet_length(line) - octet_length(replace(line, '{c}', ''))) & 1, {PARITY_AT + i})" for i, c in enumerate(LETTERS))
     return (lines.withColumns({"length": F.length("line"), "h": F.xxhash64("line"), "g": F.xxhash64(F.lit(1), "line")})
-            .withColumn("tag", F.expr(f"shiftleft(shiftright(h, {held}), {held}) | {odd} | {allowed('length', edits)}")))
+            .withColumn("tag", F.expr(f"shiftleft(shiftright(h, {HASH_AT}), {HASH_AT}) | {odd} | shiftleft(length & {LENGTHS}, {LENGTH_AT}) | {allowed('length', edits)}")))
 
 
 def close_lines(lines: DataFrame, edits: int | None = None) -> DataFrame:
@@ -88,9 +91,11 @@ def close_lines(lines: DataFrame, edits: int | None = None) -> DataFrame:
     lines = lines.select("tag", "line", "length", "place")
     index = keys(lines, own, SEGMENTS)
     probe = keys(lines, near, PROBES).withColumnRenamed("tag", "other")
-    edit_mask, parity_mask = (1 << EDIT_BITS) - 1, ((1 << PARITY_BITS) - 1) << EDIT_BITS
-    fewest = f"int(least(a & {edit_mask}L, b & {edit_mask}L))"
-    met = store(probe.join(index, "key").where(f"tag <> other AND bit_count((tag ^ other) & {parity_mask}L) <= 2 * least(tag & {edit_mask}L, other & {edit_mask}L)")
+    # The looked up line is the shorter one, so its edits count, and so much longer the other may be.
+    alike = f"""tag <> other AND bit_count((tag ^ other) & {PARITY << PARITY_AT}L) <= 2 * (tag & {EDITS}L)
+        AND (shiftright(other, {LENGTH_AT}) - shiftright(tag, {LENGTH_AT})) & {LENGTHS}L <= tag & {EDITS}L"""
+    fewest = f"int(least(a & {EDITS}L, b & {EDITS}L))"
+    met = store(probe.join(index, "key").where(alike)
                 .select(F.greatest("tag", "other").alias("a"), F.least("tag", "other").alias("b")).distinct(), "lines_met")
     text = [lines.select(F.col("tag").alias(c), F.col("place").alias(f"{c}_place"), F.col("line").alias(f"{c}_line")) for c in ("a", "b")]
     both = met.join(text[0], "a").join(text[1], "b").where(f"levenshtein(a_line, b_line, {fewest}) >= 0")
