@@ -51,9 +51,10 @@ SEGMENTS = [[[i, 0] for i in range(e + 1)] for e in range(MOST_EDITS + 1)]
 
 def keys(lines: DataFrame, grids: str, places: list) -> DataFrame:
     """(key, tag) for the segments of each line at the given places; ``grids`` is SQL for an array of (size, e), the lengths to cut by and their edits."""
-    return (lines.select("tag", "line", F.expr(f"inline({grids})"))
-            .select("tag", "line", "size", "e", F.explode(F.lit(places)[F.col("e")]).alias("at"))
-            .select(F.expr("xxhash64(size, at[0], substring(line, at[0] * (size div (e + 1)) + at[1] + 1, size div (e + 1)))").alias("key"), "tag"))
+    # Four bytes a character: a part in the middle is then found without reading the characters before it.
+    return (lines.select("tag", F.encode("line", "UTF-32").alias("code"), F.expr(f"inline({grids})"))
+            .select("tag", "code", "size", F.expr("size div (e + 1)").alias("width"), F.explode(F.lit(places)[F.col("e")]).alias("at"))
+            .select(F.expr("xxhash64(size, at[0], substring(code, 4 * (at[0] * width + at[1]) + 1, 4 * width))").alias("key"), "tag"))
 
 
 PLACES = 10**12  # lines a document may have; the place of a line is doc_id * PLACES + its number
@@ -86,8 +87,10 @@ def close_lines(lines: DataFrame, edits: int | None = None) -> DataFrame:
     """Pairs (later, earlier) of the places of different lines within the edits ``allowed`` for the shorter one; ``lines`` comes from ``described``."""
     own = f"array(struct({step('length')} AS size, {allowed('length', edits)} AS e))"
     shorter = "(length - less)"
-    near = f"""array_distinct(transform(filter(sequence(0, least({allowed('length', edits)}, length)), less -> less <= {allowed(shorter, edits)}),
+    all_steps = f"""array_distinct(transform(filter(sequence(0, least({allowed('length', edits)}, length)), less -> less <= {allowed(shorter, edits)}),
         less -> struct({step(shorter)} AS size, {allowed(shorter, edits)} AS e)))"""
+    least = f"greatest(length - {allowed('length', edits)}, 0)"
+    near = f"CASE WHEN {step(least)} = {step('length')} THEN {own} ELSE {all_steps} END"  # few lines are near the border of a step
     lines = lines.select("tag", "line", "length", "place")
     index = keys(lines, own, SEGMENTS)
     probe = keys(lines, near, PROBES).withColumnRenamed("tag", "other")
