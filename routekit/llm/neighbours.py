@@ -156,10 +156,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10, id_column
     double precision; ties go to the smaller id.  Vectors that are NULL, zero
     or hold NULL or non-finite numbers take no part, nor do rows with a NULL id
     or with another length than the first of the sample.  The hashes are fitted
-    on a sample of bounded size; every row is indexed.
+    on a sample of bounded size; every row is indexed.  Rows that repeat an id count
+    as one vector in several places, of which the nearest counts.
 
     Buckets are compared in pieces of bounded size, so one that holds a third
-    of all rows becomes many tasks.
+    of all rows becomes many tasks.  A query that meets fewer than k others in
+    its buckets, as one far from all rows does, is compared with all rows in
+    the same pieces.
     """
     rows = (vectors.where(f"`{id_column}` IS NOT NULL AND {usable(f'`{vector_column}`')}")
             .select(F.col(f"`{id_column}`").cast("bigint").alias("vec_id"), F.col(f"`{vector_column}`").cast("array<double>").alias("v"),
@@ -199,15 +202,6 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10, id_column
                         names=["bucket", "tab", "asks", "id", "v"])
 
     placed = store(rows.where(F.size("v") == dimensions).mapInArrow(place, schema), "buckets")
-    sizes = (placed.groupBy("tab", "bucket").agg(F.count_if(~F.col("asks")).alias("n"), F.count_if("asks").alias("n_asks"))
-             .where("n > 0 AND n_asks > 0")
-             .select("tab", "bucket", F.ceil(F.col("n") / ROWS).cast("int").alias("pieces"), F.ceil(F.col("n_asks") / QUERIES).cast("int").alias("ask_pieces")))
-    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    met = placed.join(sizes, ["tab", "bucket"])
-    columns = ["tab", "bucket", "piece", "ask_piece", "asks", "id", "v"]
-    pairs = (met.where("asks").withColumn("ask_piece", own("ask_pieces")).withColumn("piece", every("pieces")).select(columns)
-             .unionByName(met.where("NOT asks").withColumn("piece", own("pieces")).withColumn("ask_piece", every("ask_pieces")).select(columns)))
     group = ["tab", "bucket", "piece", "ask_piece"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +214,28 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10, id_column
                 yield pa.RecordBatch.from_arrays([pa.array(ids[at][q]), pa.array(ids[~asks][r]), pa.array(distance)],
                                                  names=["query_id", "vec_id", "score"])
 
-    found = (pairs.repartition(*group).sortWithinPartitions(*group)
-             .mapInArrow(compare, "query_id bigint, vec_id bigint, score double").distinct())
+    def meet(placed: DataFrame) -> DataFrame:
+        """The k nearest rows of each query in each bucket."""
+        sizes = (placed.groupBy("tab", "bucket").agg(F.count_if(~F.col("asks")).alias("n"), F.count_if("asks").alias("n_asks"))
+                 .where("n > 0 AND n_asks > 0")
+                 .select("tab", "bucket", F.ceil(F.col("n") / ROWS).cast("int").alias("pieces"), F.ceil(F.col("n_asks") / QUERIES).cast("int").alias("ask_pieces")))
+        own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+        every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+        met = placed.join(sizes, ["tab", "bucket"])
+        columns = [*group, "asks", "id", "v"]
+        pairs = (met.where("asks").withColumn("ask_piece", own("ask_pieces")).withColumn("piece", every("pieces")).select(columns)
+                 .unionByName(met.where("NOT asks").withColumn("piece", own("pieces")).withColumn("ask_piece", every("ask_pieces")).select(columns)))
+        return (pairs.repartition(*group).sortWithinPartitions(*group)
+                .mapInArrow(compare, "query_id bigint, vec_id bigint, score double")
+                .groupBy("query_id", "vec_id").agg(F.min("score").alias("score")))
+
+    found = store(meet(placed), "neighbours")
+    one = rows.where(F.size("v") == dimensions).select(F.lit(0).cast("bigint").alias("bucket"), F.lit(0).alias("tab"), "asks", F.col("vec_id").alias("id"),
+                                                       F.col("v").cast(placed.schema["v"].dataType).alias("v"))
+    enough = found.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
+    short = store(one.where("asks").join(enough, F.col("id") == F.col("query_id"), "left_anti"), "short_queries")
+    if not short.isEmpty():
+        found = (found.join(short.select("id").distinct(), F.col("query_id") == F.col("id"), "left_anti")
+                 .unionByName(meet(short.unionByName(one.withColumn("asks", F.lit(False))))))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return (found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

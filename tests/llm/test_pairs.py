@@ -38,6 +38,24 @@ def test_neighbours_recall(spark, copies):
         assert [j for j, _ in got[50]] == [0, 1, 2, 3, 4, 5, 6, 7, 8, 9]
 
 
+def test_far_query_meets_all_rows(spark):
+    """Two queries lie far from everything else; one id stands in two rows."""
+    rng = np.random.default_rng(2)
+    vectors = {i: v.astype(np.float32) for i, v in enumerate(rng.normal(size=(2000, 8)))}
+    vectors[0], vectors[100] = vectors[0] + np.float32(5000), vectors[100] * np.float32(900)
+    rows = [(i, v.tolist()) for i, v in vectors.items()] + [(7, [9e3] * 8)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    got = {}
+    for r in sorted(neighbours.nearest_neighbours(table, "vec_id % 100 = 0").collect(), key=lambda r: r["rank"]):
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert all(len(set(near)) == 10 for near in got.values()) and len(got) == 20
+    want = true_neighbours(vectors, [0, 100], 10)
+    assert got[100] == [j for j, _ in want[100]]
+    repeated = float(np.linalg.norm(vectors[0].astype(float) - 9e3))
+    assert got[0] == [j for j, _ in sorted({**dict(true_neighbours(vectors, [0], 2000)[0]), 7: min(repeated, dict(true_neighbours(vectors, [0], 2000)[0])[7])}.items(),
+                                           key=lambda x: (x[1], x[0]))[:10]]
+
+
 def test_neighbours_on_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, None), (3, [0.0, 0.0]), (4, [nan, 1.0]), (5, [inf, 1.0]), (6, [None, 1.0]), (7, [1.0, 2.0]), (None, [1.0, 1.0])]
