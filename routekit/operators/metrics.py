@@ -14,6 +14,7 @@ from routekit.functions.codes import hub_norm
 from routekit.functions.geo import haversine_m, haversine_sql
 from routekit.functions.time import seconds_between
 from routekit.operators.ranking import next_row, rank_within, top_k
+from routekit.session import store
 from routekit.sqlref import view
 
 
@@ -145,12 +146,13 @@ def route_stop_gaps(timeline: DataFrame) -> DataFrame:
     values: the pairs come from one join on (route_id, seq + 1), with no
     renumbering.
     """
-    timed = timeline.where(F.col("event_ts").isNotNull()).select("route_id", "seq", "event_ts")
+    rows = store(timeline.select("route_id", "seq", "event_ts"), "numbered_rows")  # read four times
+    timed = rows.where(F.col("event_ts").isNotNull())
     gaps = next_row(timed, "route_id", "seq", ["event_ts"]).select(
         "route_id", "seq", seconds_between("event_ts", "next_event_ts").alias("_gap"))
     best = gaps.groupBy("route_id").agg(F.max(F.struct(F.col("_gap"), (-F.col("seq")).alias("_neg"))).alias("_b"))
     counts = timed.groupBy("route_id").agg(F.count(F.lit(1)).alias("timed_rows"))
-    routes = _routes(timeline)
+    routes = rows.select("route_id").distinct()
     return (routes.join(counts, "route_id", "left").join(best, "route_id", "left")
             .select("route_id", F.coalesce("timed_rows", F.lit(0)).alias("timed_rows"),
                     F.col("_b._gap").alias("max_gap_seconds"), (-F.col("_b._neg")).alias("gap_after_seq")))
