@@ -13,20 +13,25 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c) -> Column:
+    """Without surrounding white space: blanks, tabs and line ends."""
+    return F.trim(_col(c), F.lit(" \t\n\x0b\x0c\r"))
+
+
 def norm(c) -> Column:
-    """Trim surrounding blanks and lower-case, for comparing codes."""
-    return F.lower(F.trim(_col(c)))
+    """Trim surrounding white space and lower-case, for comparing codes."""
+    return F.lower(trimmed(c))
 
 
 def code(c) -> Column:
-    """Trim surrounding blanks and lower-case; empty text becomes NULL."""
+    """Trim surrounding white space and lower-case; empty text becomes NULL."""
     v = norm(c)
     return F.when(v != "", v)
 
 
 def hub_norm(c) -> Column:
     """Hub codes compare trimmed and upper-cased."""
-    return F.upper(F.trim(_col(c)))
+    return F.upper(trimmed(c))
 
 
 def hub_code(c) -> Column:

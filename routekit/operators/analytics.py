@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routekit.functions.codes import hub_norm, norm
+from routekit.functions.codes import hub_norm, norm, trimmed
 from routekit.functions.time import seconds_between, week_start
 from routekit.operators.ranking import top_k
 from routekit.sqlref import view
@@ -193,7 +193,7 @@ def user_route_match_rate(active: DataFrame, assignments: DataFrame) -> DataFram
 
 def open_routes(manifests: DataFrame, route_orders: DataFrame, route_activity: str = "35") -> DataFrame:
     """Validated routes never closed, with their number of eligible orders."""
-    m = manifests.where((F.trim("activity") == route_activity) & (F.col("validated") == 1) & F.col("closed_at").isNull())
+    m = manifests.where((trimmed("activity") == route_activity) & (F.col("validated") == 1) & F.col("closed_at").isNull())
     counts = route_orders.groupBy("route_id").agg(F.count_distinct("order_id").alias("_n"))
     return (m.select(F.col("manifest_id").alias("route_id"), F.col("user_id").alias("route_user"),
                      hub_norm("origin_hub").alias("origin_hub"), "opened_at")
@@ -222,7 +222,7 @@ def pickup_to_delivery_time(manifest_orders: DataFrame, deliveries: DataFrame, e
 def occurrence_categories_by_hub(occurrences_wide: DataFrame, tickets: DataFrame) -> DataFrame:
     """Same-day ticket reasons of failed attempts per order hub, with rejections."""
     t = tickets.where(F.col("created_at").isNotNull()).select(
-        "order_id", F.to_date("created_at").alias("_day"), "rejected", F.lower(F.trim("category")).alias("_c"))
+        "order_id", F.to_date("created_at").alias("_day"), "rejected", F.lower(trimmed("category")).alias("_c"))
     t = t.withColumn("category", F.when(F.col("_c") != "", F.col("_c"))).drop("_c")
     o = occurrences_wide.select("manifest_id", "order_id", "hub_id", F.to_date("event_ts").alias("_day"))
     pairs = o.join(t, ["order_id", "_day"])

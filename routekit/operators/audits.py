@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routekit.config import DEFAULT, RouteConfig
+from routekit.functions.codes import trimmed
 from routekit.functions.time import seconds_between
 from routekit.operators.skew import hot_keys, salted_join
 from routekit.sqlref import view
@@ -33,7 +34,7 @@ def unscanned_route_parcels(manifests: DataFrame, scans: DataFrame, parcels: Dat
     per = scans.groupBy("manifest_id", "label").agg(
         F.count(F.lit(1)).alias("rows"), F.max(F.col("scanned") == 1).alias("_read"))
     listed = per.where(~F.coalesce(F.col("_read"), F.lit(False))).drop("_read")
-    routes = manifests.where(F.trim("activity") == cfg.route_activity).select("manifest_id")
+    routes = manifests.where(trimmed("activity") == cfg.route_activity).select("manifest_id")
     hot = hot_keys(scans.select("manifest_id"), "manifest_id", cfg.hot_key_share, cfg.hot_key_min_rows)
     on_routes = salted_join(listed, routes, "manifest_id", hot, cfg.salt_buckets, salt_cols=["label"])
     return (on_routes.join(parcels.select("parcel_id", "label"), "label")
@@ -82,7 +83,7 @@ def duplicate_tickets(tickets: DataFrame) -> DataFrame:
 
 def zero_position_events(manifests: DataFrame) -> DataFrame:
     """Route, delivery and occurrence manifests opened without a position or at (0, 0)."""
-    act = F.trim("activity")
+    act = trimmed("activity")
     problem = (F.when(F.col("lat").isNull() | F.col("lon").isNull(), "missing")
                .when((F.col("lat") == 0) & (F.col("lon") == 0), "zero"))
     return (manifests.where(act.isin("2", "25", "35"))
@@ -98,7 +99,7 @@ def manifest_activity_daily(manifests: DataFrame, scans: DataFrame) -> DataFrame
     """
     per_manifest = scans.groupBy("manifest_id").agg(
         F.count(F.lit(1)).alias("_s"), F.count(F.when(F.col("scanned") == 1, 1)).alias("_r"))
-    m = manifests.select("manifest_id", F.to_date("opened_at").alias("day"), F.trim("activity").alias("activity"),
+    m = manifests.select("manifest_id", F.to_date("opened_at").alias("day"), trimmed("activity").alias("activity"),
                          "user_id").join(per_manifest, "manifest_id", "left")
     return m.groupBy("day", "activity").agg(
         F.count(F.lit(1)).alias("manifests"), F.count_distinct("user_id").alias("users"),
@@ -110,7 +111,7 @@ def hub_pickup_volumes(manifests: DataFrame, scans: DataFrame, manifest_orders:
     """Daily pickup manifests per origin hub, with the distinct orders and labels they collected."""
     from routekit.functions.codes import hub_norm
 
-    p = (manifests.where(F.trim("activity") == cfg.pickup_activity)
+    p = (manifests.where(trimmed("activity") == cfg.pickup_activity)
          .select("manifest_id", hub_norm("origin_hub").alias("origin_hub"), F.to_date("opened_at").alias("day")))
     keys = ["origin_hub", "day"]
     pickups = p.select(*keys, F.lit("p").alias("_kind"))

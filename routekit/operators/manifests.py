@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routekit.config import DEFAULT, RouteConfig
+from routekit.functions.codes import trimmed
 from routekit.sources.tables import Inputs
 from routekit.sqlref import view
 
@@ -58,7 +59,7 @@ def label_orders(parcels: DataFrame, parcel_orders: DataFrame, eligible: DataFra
 
 def manifest_headers(manifests: DataFrame) -> DataFrame:
     """Manifest headers with the activity code trimmed."""
-    return manifests.select("manifest_id", F.trim("activity").alias("activity"), *HEADER_COLUMNS)
+    return manifests.select("manifest_id", trimmed("activity").alias("activity"), *HEADER_COLUMNS)
 
 
 def orders_scanned_onto(inputs: Inputs, chosen: DataFrame) -> DataFrame:

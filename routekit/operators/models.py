@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routekit.functions.codes import trimmed
 from routekit.functions.geo import haversine_m
 from routekit.operators.ranking import top_k
 from routekit.session import store
@@ -79,7 +80,7 @@ def rejection_pairs(occurrences_wide: DataFrame, tickets: DataFrame) -> DataFram
     """
     t = tickets.where(F.col("created_at").isNotNull()).select(
         "order_id", F.to_date("created_at").alias("_day"), "rejected", "created_at",
-        F.coalesce(F.lower(F.trim("category")), F.lit("unknown")).alias("category"))
+        F.coalesce(F.lower(trimmed("category")), F.lit("unknown")).alias("category"))
     o = occurrences_wide.select("manifest_id", "order_id", "hub_id", "event_ts", "event_user", "lat", "lon",
                                 F.to_date("event_ts").alias("_day"))
     return (o.join(t, ["order_id", "_day"]).drop("_day")
@@ -88,7 +89,7 @@ def rejection_pairs(occurrences_wide: DataFrame, tickets: DataFrame) -> DataFram
             .withColumn("delay_hours", (F.unix_timestamp("created_at") - F.unix_timestamp("event_ts")) / 3600.0)
             .withColumn("gps_ok", (F.col("lat").isNotNull() & ~((F.col("lat") == 0) & (F.col("lon") == 0))).cast("double"))
             .withColumn("hub", F.col("hub_id").cast("string"))
-            .withColumn("driver", F.coalesce(F.trim("event_user"), F.lit("unknown")))
+            .withColumn("driver", F.coalesce(trimmed("event_user"), F.lit("unknown")))
             .withColumn("label", F.col("rejected").cast("double"))
             .withColumn("fold", F.pmod(F.xxhash64("order_id"), F.lit(FOLDS)).cast("int")))
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routekit.config import DEFAULT, RouteConfig
+from routekit.functions.codes import trimmed
 from routekit.operators import manifests as M
 from routekit.operators import orders as O
 from routekit.operators import routes as R
@@ -72,7 +73,7 @@ class RoutePlan:
         eligible = self.eligible_orders
         if self.routes is not None or self.cfg.period_start is not None:
             routes = self.inputs.manifests.where(
-                (F.trim("activity") == self.cfg.route_activity) & (F.col("validated") == 1))
+                (trimmed("activity") == self.cfg.route_activity) & (F.col("validated") == 1))
             carried = M.orders_scanned_onto(self.inputs, self._chosen(routes, "manifest_id").select("manifest_id"))
             eligible = eligible.join(carried, "order_id", "left_semi")
         return self._keep(M.resolve(self.inputs, eligible), "manifest_orders")

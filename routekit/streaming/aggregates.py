@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routekit.functions.codes import trimmed
 from routekit.session import scratch_tables, store
 from routekit.sources.store import VersionedTable
 from routekit.streaming import feeds
@@ -55,7 +56,7 @@ def hourly_user_manifests(manifests: DataFrame, activities=("2", "25")) -> DataF
 
     A state row stays as small as it is however many users an hour has.
     """
-    m = manifests.select(F.trim("activity").alias("activity"), "opened_at", "user_id").where(
+    m = manifests.select(trimmed("activity").alias("activity"), "opened_at", "user_id").where(
         F.col("activity").isin(*activities))
     g = m.groupBy(F.window("opened_at", "1 hour").alias("w"), "activity", "user_id").agg(F.count(F.lit(1)).alias("manifests"))
     return g.select(F.col("w.start").alias("window_start"), "activity", "user_id", "manifests")

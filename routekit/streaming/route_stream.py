@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routekit.config import DEFAULT, RouteConfig
+from routekit.functions.codes import trimmed
 from routekit.operators import manifests as M
 from routekit.plans.route_plan import RoutePlan
 from routekit.session import scratch_tables, store
@@ -58,7 +59,7 @@ class RouteReportStream:
         events yet: it comes with the given orders only, however many it carries.
         """
         carriers = pairs.join(orders, "order_id", "left_semi").select("manifest_id").distinct()
-        routes = store(manifests.where((F.trim("activity") == self.cfg.route_activity) & (F.col("validated") == 1))
+        routes = store(manifests.where((trimmed("activity") == self.cfg.route_activity) & (F.col("validated") == 1))
                        .join(carriers, "manifest_id", "left_semi").select(F.col("manifest_id").alias("route_id"), "closed_at"), "routes")
         closed = routes.where(F.col("closed_at").isNotNull()).select(F.col("route_id").alias("manifest_id"))
         needed = orders.unionByName(pairs.join(closed, "manifest_id", "left_semi").select("order_id")).distinct()

@@ -107,7 +107,7 @@ def test_zero_date_and_bad_text_are_not_confirmed(spark):
     from routekit.operators.orders import eligible_orders
 
     rows = [(1, "normal", "ativo", 1, "0000-00-00 00:00:00"), (2, "normal", "ativo", 1, "2026-02-30 10:00:00"),
-            (3, " NFDuplicada ", "ativo", 1, "2026-01-10 10:00:00"), (4, None, "ativo", 1, None),
+            (3, " NFDuplicada\t\r\n", "ativo", 1, "2026-01-10 10:00:00"), (4, None, "ativo", 1, None),
             (5, "normal", "Cancelado ", 1, None), (6, "normal", "ativo", None, None),
             (7, "normal", "ativo", 97, "2026-01-10 10:00:00.000000"), (8, "normal", "ativo", 1, "2026-01-10")]
     got = {r.order_id: (r.confirmed, r.confirmed_at) for r in
