@@ -80,15 +80,15 @@ class MergeTable:
         found = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[found] == key, self.ranks[found], NONE), self.merged[found]
 
-    def encode(self, words: list[str]) -> list[tuple[int, ...]]:
-        """The ids of each non-empty word.
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each non-empty word, as 32-bit integers.
 
         All words are merged at the same time.  In each round every word finds
         the best-ranked pair of neighbours it holds and merges it, leftmost
         first; words without a mergeable pair leave the arrays.  Only pairs
         beside a merge are looked up anew.
         """
-        out: list[tuple[int, ...]] = [()] * len(words)
+        out = [b""] * len(words)
         symbols = self.of_char[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype="<u4")]
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         rank, merged = self._merges(symbols, word, np.arange(len(symbols)))
@@ -117,14 +117,15 @@ class MergeTable:
         return out
 
     def _collect(self, out: list, symbols: np.ndarray, word: np.ndarray) -> None:
-        cuts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]]).tolist()
-        plain = ((symbols >= 0) & (symbols < self.size)).all()
-        ids = symbols.tolist()
-        for start, end, w in zip(cuts, [*cuts[1:], len(ids)], word[cuts].tolist()):
-            part = ids[start:end]
-            if not plain:
-                part = chain.from_iterable([s] if 0 <= s < self.size else self._unknown(s) for s in part)
-            out[w] = tuple(part)
+        cuts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+        known = np.logical_and.reduceat((symbols >= 0) & (symbols < self.size), cuts).tolist()
+        ids, words, cuts = symbols.astype(np.int32).tobytes(), word[cuts].tolist(), cuts.tolist()
+        for start, end, w, plain in zip(cuts, [*cuts[1:], len(symbols)], words, known):
+            if plain:
+                out[w] = ids[4 * start:4 * end]
+            else:
+                parts = ([s] if 0 <= s < self.size else self._unknown(s) for s in symbols[start:end].tolist())
+                out[w] = np.array(list(chain.from_iterable(parts)), dtype=np.int32).tobytes()
 
 
 class PieceEncoder:
@@ -135,7 +136,7 @@ class PieceEncoder:
 
     def __init__(self, model_file: str):
         self.table = MergeTable(model_file)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode_batch(self, texts: list[str]) -> Iterator[list[int]]:
         """Ids of each text; the empty text has none."""
@@ -146,7 +147,7 @@ class PieceEncoder:
         new = list(used.difference(self.known))
         self.known.update(zip(new, self.table.encode(new)))
         for words in split:
-            yield list(chain.from_iterable(map(self.known.__getitem__, words)))
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32).tolist()
 
 
 @lru_cache(maxsize=1)
