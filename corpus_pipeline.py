@@ -1,6 +1,10 @@
 """Cleans and packs a document corpus in five stages, each stored before the next one reads it.
 
 As a stage starts, what the one before stored for its own use is deleted.
+
+Documents with a NULL or blank text end at the quality rules, which ask for words.  Rows that
+repeat an id stay apart until near duplicates are removed.  Columns may have any name, and no
+documents give no batches.
 """
 
 from __future__ import annotations
