@@ -14,9 +14,11 @@ from routekit.plans.route_plan import RoutePlan
 from routekit.sources.tables import read_inputs, read_table
 from routekit.operators import analytics as AN
 from routekit.operators import audits as AU
+from routekit.operators import hubs as HU
 from routekit.operators import ingest as IN
 from routekit.operators import late_reads as LR
 from routekit.operators import metrics as ME
+from routekit.operators import stop_plan as SP
 
 
 def plan(spark: SparkSession, source, tickets=None, cfg: RouteConfig = DEFAULT) -> RoutePlan:
@@ -62,6 +64,7 @@ def return_leg(spark, source, tickets=None): return ME.return_leg(plan(spark, so
 def route_path_length(spark, source, tickets=None): return ME.route_path_length(plan(spark, source, tickets).timeline)
 def gps_speed_anomalies(spark, source, tickets=None): return ME.gps_speed_anomalies(plan(spark, source, tickets).timeline)
 def route_stop_gaps(spark, source, tickets=None): return ME.route_stop_gaps(plan(spark, source, tickets).timeline)
+def route_stop_plan(spark, source, tickets=None): return SP.route_stop_plan(plan(spark, source, tickets).timeline)
 
 
 def billing_by_hub_month(spark, source, tickets=None):
@@ -99,6 +102,18 @@ def late_tickets(spark, source, tickets=None):
 
 def driver_daily_activity(spark, source, tickets=None): return AN.driver_daily_activity(plan(spark, source, tickets).user_checked_field_events)
 def hub_daily_deliveries(spark, source, tickets=None): return AN.hub_daily_deliveries(plan(spark, source, tickets).field_events_wide)
+
+
+def nearer_hub_deliveries(spark, source):
+    p = plan(spark, source)
+    return HU.nearer_hub_deliveries(p.deliveries_wide, p.inputs.hubs)
+
+
+def hub_backlog_daily(spark, source):
+    p = plan(spark, source)
+    return HU.hub_backlog_daily(p.resolved, p.deliveries_wide, p.occurrences_wide)
+
+
 def route_kpi_rollup(spark, source): return AN.route_kpi_rollup(plan(spark, source).route_headers)
 def order_attempt_history(spark, source, tickets=None): return AN.order_attempt_history(plan(spark, source, tickets).field_events)
 def first_attempt_success(spark, source, tickets=None): return AN.first_attempt_success(plan(spark, source, tickets).field_events_wide)

@@ -51,7 +51,7 @@ def load_all() -> None:
     import importlib
 
     for mod in ("orders", "manifests", "tickets", "routes", "timeline", "metrics", "audits", "ingest",
-                "analytics", "graph", "approx", "late_reads"):
+                "analytics", "graph", "approx", "late_reads", "hubs"):
         try:
             importlib.import_module(f"routekit.operators.{mod}")
         except ModuleNotFoundError:

@@ -11,7 +11,8 @@ QUERIES = sorted(n for n in sqlref.VIEWS if hasattr(jobs, n) and n not in {"retu
 # The flagship and its pieces also run over the copy with nulls, repeats and repeated keys.
 ODD = ["eligible_orders", "manifest_orders", "route_orders", "field_events", "route_event_assignments",
        "route_headers", "return_events", "route_timeline", "quarantine_rows", "orphan_scans",
-       "duplicate_scans", "ingest_tickets", "hub_pickup_volumes", "route_handoff_groups", "late_scan_impact"]
+       "duplicate_scans", "ingest_tickets", "hub_pickup_volumes", "route_handoff_groups", "late_scan_impact",
+       "hub_backlog_daily", "nearer_hub_deliveries"]
 
 
 def check(spark, folder, name):
