@@ -7,7 +7,8 @@ classes as words in each, a normalised probability takes two short rows of a
 matrix product instead of one as long as the vocabulary.
 
 The number of words with vectors of their own grows with the cube root of the
-corpus, and so do the places in it that teach the vectors.  All other words
+corpus.  The vectors start from places drawn evenly from it, and then every task
+goes on with all places of its texts.  All other words
 share entries by their first letters, which separates languages and kinds of
 text well; within such an entry a word has its share of the entry's count.
 """
@@ -34,7 +35,7 @@ class ModelSize:
     words: float = 8.0
     # Entries that all other words share.
     shared: int = 256
-    # Places in the corpus that teach the vectors, for each entry.
+    # Places in the corpus that the vectors start from, for each entry; after that they learn from all places.
     places: int = 128
     context: int = 6
     dimensions: int = 24
@@ -44,6 +45,9 @@ class ModelSize:
     updates: int = 200
     batch: int = 4096
     rate: float = 0.01
+    # The same two for the pass over all places.
+    pass_batch: int = 16384
+    pass_rate: float = 0.002
     # A word with a larger share than one in this many of all tokens is looked up in memory; so at most this many are.
     looked_up: int = 1 << 20
     # Distinct words a task counts before it hands the counts on.
@@ -164,23 +168,30 @@ class Model:
     def values(self) -> list[np.ndarray]:
         return list(vars(self).values())
 
-    def expected(self, window: np.ndarray) -> np.ndarray:
-        """The sum of the vectors before each place, weighted by distance."""
-        return sum(np.take(self.before, column, axis=0) * weights for column, weights in zip(window.T[1:], self.distance))
+    def expected(self, near: np.ndarray, gap: int = 1) -> np.ndarray:
+        """The sum of the vectors before each place, weighted by distance, given the vectors of a row of entries.
 
-    def log10(self, window: np.ndarray, block: int = 1 << 15) -> np.ndarray:
-        """Log10 probability of the first entry of every window after the others."""
-        side = len(self.groups)
+        It starts with the first place that has all its context before it.  ``gap`` is how far apart neighbours stand.
+        """
+        first, end = len(self.distance) * gap, len(near)
+        return sum(near[first - j * gap:end - j * gap] * weights for j, weights in enumerate(self.distance, 1))
+
+    def log10(self, line: np.ndarray, places: np.ndarray, block: int = 1 << 15) -> np.ndarray:
+        """Log10 probability of the entries at the given places after those before them."""
+        side, context = len(self.groups), len(self.distance)
         # A bias is one more component, which meets a one.
         groups = np.vstack([self.groups.T, self.group_bias])
         words = np.concatenate([self.words.transpose(0, 2, 1), self.word_bias[:, None, :]], axis=1)
-        found = np.empty(len(window), dtype=np.float32)
-        for start in range(0, len(window), block):
-            part = window[start:start + block]
-            order = np.argsort((part[:, 0] // side).astype(np.uint16), kind="stable")
+        found = np.empty(len(places), dtype=np.float32)
+        for start in range(0, len(places), block):
+            part = places[start:start + block]
+            first = part[0] - context
+            order = np.argsort((line[part] // side).astype(np.uint16), kind="stable")
             part = part[order]
-            expected = np.column_stack([self.expected(part), np.ones(len(part), dtype=np.float32)])
-            group, word = np.divmod(part[:, 0], side)
+            expected = np.ones((len(part), self.groups.shape[1] + 1), dtype=np.float32)
+            near = np.take(self.before, line[first:part.max() + 1], axis=0)
+            expected[:, :-1] = self.expected(near)[part - part.min()]
+            group, word = np.divmod(line[part], side)
             total = _log_share(expected @ groups, group)
             for c, rows in _groups(group, side):
                 total[rows] += _log_share(expected[rows] @ words[c], word[rows])
@@ -198,59 +209,123 @@ def _log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 
 def _contrast(expected: np.ndarray, vectors: np.ndarray, bias: np.ndarray, noise: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Slope of the loss by every score, for telling the chosen column from expected draws of noise."""
-    real = 1.0 / (1.0 + np.exp(np.log(noise) - expected @ vectors.T - bias))
-    slope = noise * real
+    slope = expected @ vectors.T
+    slope += bias - np.log(noise)
+    np.negative(slope, out=slope)
+    np.exp(slope, out=slope)
+    slope += 1.0
+    np.divide(noise, slope, out=slope)
     rows = np.arange(len(chosen))
-    slope[rows, chosen] -= 1.0 - real[rows, chosen]
+    slope[rows, chosen] += slope[rows, chosen] / noise[chosen] - 1.0
     return slope
 
 
-def train(examples: np.ndarray, counts: np.ndarray, size: ModelSize, seed: int = 7) -> Model:
-    """Fit a model to windows of entries, given how often every entry stands in the corpus.
+class _Learner:
+    """Teaches a model by Adam steps.
 
     Noise-contrastive estimation teaches the scores to tell the entry that
     followed from ``noise`` ones drawn by their frequency.  The expected loss
     over all such draws takes the place of drawn samples.
     """
-    side, d = int(np.sqrt(len(counts))), size.dimensions
-    share = ((counts + 0.5) / (counts + 0.5).sum()).reshape(side, side)
-    group_share, word_share = share.sum(axis=1), share / share.sum(axis=1, keepdims=True)
-    rng = np.random.default_rng(seed)
-    model = Model(*(v.astype(np.float32) for v in (
-        rng.normal(0, 0.1, (side * side, d)), np.full((size.context, d), 1.0), rng.normal(0, 0.1, (side, d)), np.log(group_share),
-        rng.normal(0, 0.1, (side, side, d)), np.log(word_share))))
-    group_noise, word_noise = (size.noise * s.astype(np.float32) for s in (group_share, word_share))
-    values = model.values()
-    moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
-    steps = max(size.passes * -(-len(examples) // size.batch), size.updates) if len(examples) else 0
-    order = np.empty(0, dtype=np.int64)
-    for step in range(1, steps + 1):
-        if not len(order):
-            order = rng.permutation(len(examples))
-        part, order = examples[order[:size.batch]], order[size.batch:]
-        part = part[np.argsort(part[:, 0])]
-        expected, (group, word) = model.expected(part), np.divmod(part[:, 0], side)
-        slope = _contrast(expected, model.groups, model.group_bias, group_noise, group)
+
+    def __init__(self, model: Model, share: np.ndarray, size: ModelSize):
+        self.model, self.taken = model, 0
+        self.group_noise = size.noise * share.sum(axis=1).astype(np.float32)
+        self.word_noise = size.noise * (share / share.sum(axis=1, keepdims=True)).astype(np.float32)
+        self.moments = [(np.zeros_like(v), np.zeros_like(v)) for v in model.values()]
+
+    def step(self, line: np.ndarray, places: np.ndarray, rate: float, gap: int = 1) -> None:
+        """Learn from the given places of a row of entries, which starts with the context of the first; ``gap`` is how far apart neighbours stand."""
+        model, side, d = self.model, len(self.model.groups), self.model.groups.shape[1]
+        values, first, end = model.values(), len(self.model.distance) * gap, len(line)
+        places = places[np.argsort((line[places] // side).astype(np.uint16), kind="stable")]
+        near = np.take(model.before, line, axis=0)
+        expected, (group, word) = model.expected(near, gap)[places - first], np.divmod(line[places], side)
+        slope = _contrast(expected, model.groups, model.group_bias, self.group_noise, group)
         back = slope @ model.groups
         slopes = [np.zeros_like(v) for v in values]
         slopes[2], slopes[3] = slope.T @ expected, slope.sum(axis=0)
         for c, rows in _groups(group, side):
-            slope = _contrast(expected[rows], model.words[c], model.word_bias[c], word_noise[c], word[rows])
+            slope = _contrast(expected[rows], model.words[c], model.word_bias[c], self.word_noise[c], word[rows])
             back[rows] += slope @ model.words[c]
             slopes[4][c], slopes[5][c] = slope.T @ expected[rows], slope.sum(axis=0)
-        slopes[1] = np.einsum("nd,njd->jd", back, model.before[part[:, 1:]])
-        behind = (back[:, None, :] * model.distance).reshape(-1, d)
-        for k in range(d):
-            slopes[0][:, k] = np.bincount(part[:, 1:].ravel(), behind[:, k], side * side)
-        rate = size.rate * min(1.0, 2.0 * (1.0 - step / (steps + 1)))
-        for value, slope, (m, v) in zip(values, slopes, moments):
-            slope /= len(part)
+        # A vector gets its share from each of the places after it.
+        after, behind = np.zeros((end - first, d), dtype=np.float32), np.zeros_like(near)
+        after[places - first] = back
+        for j, weights in enumerate(model.distance, 1):
+            behind[first - j * gap:end - j * gap] += after * weights
+            slopes[1][j - 1] = np.einsum("nd,nd->d", after, near[first - j * gap:end - j * gap])
+        entries = line.astype(np.int64)
+        for k, column in enumerate(behind.T.astype(np.float64, order="C")):
+            slopes[0][:, k] = np.bincount(entries, column, side * side)
+        self.taken += 1
+        for value, slope, (m, v) in zip(values, slopes, self.moments):
+            slope /= len(places)
             m += 0.1 * (slope - m)
             v += 0.01 * (slope * slope - v)
-            value -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-5)
+            value -= rate * (m / (1 - 0.9**self.taken)) / (np.sqrt(v / (1 - 0.99**self.taken)) + 1e-5)
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
+    """The share of every entry in the corpus, by class and word."""
+    side = int(np.sqrt(len(counts)))
+    return ((counts + 0.5) / (counts + 0.5).sum()).reshape(side, side)
+
+
+def train(examples: np.ndarray, counts: np.ndarray, size: ModelSize, seed: int = 7) -> Model:
+    """Fit a model to windows of entries, given how often every entry stands in the corpus."""
+    share, d = _shares(counts), size.dimensions
+    side = len(share)
+    rng = np.random.default_rng(seed)
+    model = Model(*(v.astype(np.float32) for v in (
+        rng.normal(0, 0.1, (side * side, d)), np.full((size.context, d), 1.0), rng.normal(0, 0.1, (side, d)), np.log(share.sum(axis=1)),
+        rng.normal(0, 0.1, (side, side, d)), np.log(share / share.sum(axis=1, keepdims=True)))))
+    learner = _Learner(model, share, size)
+    steps = max(size.passes * -(-len(examples) // size.batch), size.updates) if len(examples) else 0
+    order = np.empty(0, dtype=np.int64)
+    for step in range(1, steps + 1):
+        if not len(order):
+            order = rng.permutation(len(examples))
+        part, order = examples[order[:size.batch]], order[size.batch:]
+        # All windows side by side: first the entries that stand farthest before a place, last those at the places.
+        line, places = part.T[::-1].ravel(), np.arange(part.size - len(part), part.size)
+        learner.step(line, places, size.rate * min(1.0, 2.0 * (1.0 - step / (steps + 1))), gap=len(part))
     return model
 
 
+def learn_all(texts: DataFrame, frequent: list[bytes], counts: np.ndarray, model: Model, size: ModelSize) -> Model:
+    """The model after it has learnt from every place of all texts.
+
+    Each task goes on from the given model with its own texts.  The results are
+    averaged, weighted by the places behind them.
+    """
+    known = texts.sparkSession.sparkContext.broadcast((frequent, counts, model))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, counts, start = known.value
+        own = Model(*(v.copy() for v in start.values()))
+        codes, learner, learnt = _Codes(frequent, {}, len(counts), size), _Learner(own, _shares(counts), size), 0
+        for batch in chunks(batches):
+            line, _, places = codes.read([words_of(t) for t in batch.column("text").to_pylist()])
+            for first in range(0, len(places), size.pass_batch):
+                part = places[first:first + size.pass_batch]
+                begin = part[0] - size.context
+                learner.step(line[begin:part[-1] + 1], part - begin, size.pass_rate)
+            learnt += len(places)
+        if learnt:
+            change = np.concatenate([(v - w).ravel() for v, w in zip(own.values(), start.values())]) * np.float32(learnt)
+            yield pa.RecordBatch.from_pydict({"learnt": pa.array([learnt], pa.int64()), "change": pa.array([change.tobytes()], pa.binary())})
+
+    def added(a: tuple[int, np.ndarray], b: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
+        return a[0] + b[0], a[1] + b[1]
+
+    found = texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(work, "learnt bigint, change binary")
+    nothing = (0, np.zeros(sum(v.size for v in model.values()), dtype=np.float32))
+    learnt, change = found.rdd.map(lambda r: (r.learnt, np.frombuffer(r.change, dtype=np.float32))).treeAggregate(nothing, added, added, depth=3)
+    ends = np.cumsum([v.size for v in model.values()])[:-1]
+    return Model(*(v + part.reshape(v.shape) / np.float32(max(learnt, 1)) for v, part in zip(model.values(), np.split(change, ends))))
+
+
 def score_texts(documents: DataFrame, learns: str, id_column: str = "doc_id", text_column: str = "text",
                 size: ModelSize = ModelSize()) -> DataFrame:
     """Train on the documents for which the SQL condition ``learns`` holds, and score all of them.
@@ -291,7 +366,8 @@ def score_texts(documents: DataFrame, learns: str, id_column: str = "doc_id", te
             totals[first_shared + r.shared] = r.n
             within[first_shared + r.shared] = np.log10(r.n + r.words + 1)
     stride = max(1, tokens // (size.places * entries))
-    model = train(draw_places(training, frequent, entries, stride, size), totals, size)
+    start = train(draw_places(training, frequent, entries, stride, size), totals, size)
+    model = learn_all(training, frequent, totals, start, size)
 
     often = counts.where(F.col("n") * size.looked_up > tokens).select("word", "n").toPandas()
     lookup = dict(zip(frequent, [r.n for r in top])) | dict(zip(map(bytes, often["word"]), often["n"].tolist()))
@@ -309,7 +385,7 @@ def score_texts(documents: DataFrame, learns: str, id_column: str = "doc_id", te
             lengths = np.array([len(words) + 1 for words in found])
             starts = np.cumsum(lengths) - lengths
             gain = np.log10(n + 1.0)
-            chance = model.log10(windows(line, places, size.context)) - within[target]
+            chance = model.log10(line, places) - within[target]
             chance += np.where((target >= first_shared) & (target < entries - 1), gain, 0.0)
             out: dict[str, list] = {k: [] for k in kinds}
             columns = zip(

@@ -144,8 +144,16 @@ def test_next_word_probabilities_sum_to_one():
     drawn = np.random.default_rng(2).integers(0, 49, (1000, size.context + 1))
     model = language_model.train(drawn, counts, size)
     for before in drawn[:5, 1:]:
-        windows = np.column_stack([np.arange(49), np.tile(before, (49, 1))])
-        assert np.isclose((10.0 ** model.log10(windows)).sum(), 1, atol=1e-4)
+        windows = np.column_stack([np.tile(before[::-1], (49, 1)), np.arange(49)])
+        assert np.isclose((10.0 ** model.log10(windows.ravel(), np.arange(size.context, windows.size, size.context + 1))).sum(), 1, atol=1e-4)
+
+
+def test_model_learns_from_all_places(spark):
+    """Made-up texts in which one word follows the other; the first vectors see hardly any of them."""
+    documents = spark.createDataFrame([(i, "left right " * 400) for i in range(200)], "doc_id bigint, text string")
+    size = language_model.ModelSize(places=1, updates=1, passes=1, pass_batch=1024, pass_rate=0.05)
+    found = language_model.score_texts(documents, "doc_id % 5 <> 0", size=size).where("held_out").collect()
+    assert sum(r.score for r in found) > 0.7 * sum(r.base_score for r in found)
 
 
 def test_word_counts_of_scored_texts(spark):
