@@ -1,10 +1,13 @@
 """Streams that stop in the middle of a batch and are started again give the batch result."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 import compare
+from routekit.operators import ingest
 from routekit.plans import jobs
 from routekit.plans.route_plan import RoutePlan
 from routekit.sources.store import VersionedTable
@@ -77,6 +80,21 @@ def test_hourly_field_events(spark, data_dir, scratch, stops):
     assert compare.diff(found.toPandas(), want.toPandas()) is None
 
 
+def test_scan_consolidation_keeps_no_groups_in_memory(spark, scratch, stops):
+    """Labels read again in later files, some of them unknown; the checkpoint holds progress, not groups."""
+    reads = spark.range(0, 300, 1, 3).selectExpr(
+        "IF(id % 10 = 0, NULL, concat('M', id % 7)) AS manifest_id", "concat('L', id % 20) AS label", "CAST(id % 3 = 0 AS INT) AS scanned",
+        "CAST(timestamp_seconds(1700000000 + id * 7919 % 1000) AS TIMESTAMP_NTZ) AS scanned_at")
+    reads.write.parquet(f"{scratch}/in/scans")
+    stops(f"{scratch}/sink")
+    start = lambda: aggregates.run_aggregate(spark, f"{scratch}/in/scans", "scans", aggregates.scan_consolidation, f"{scratch}/sink",
+                                             ["manifest_id", "label"], f"{scratch}/checkpoint")[0]
+    run_twice(start)
+    found = VersionedTable(spark, f"{scratch}/sink", keys=("manifest_id", "label")).read()
+    assert compare.diff(found.toPandas(), ingest.ingest_scans(reads).toPandas()) is None
+    assert not os.path.exists(f"{scratch}/checkpoint/state")
+
+
 def test_ticket_reconciliation(spark, data_dir, scratch, stops):
     folder = f"{data_dir}/sf0.001"
     arriving = files_of(spark, folder, "tickets", f"{scratch}/in")
