@@ -69,3 +69,8 @@ def test_bucketed_scans_are_not_moved(spark, data_dir, scratch, no_broadcast):
         join = max(i for i, line in enumerate(above) if "SortMergeJoin [label" in line)
         assert not any("Exchange" in line for line in above[join:])
         assert compare.diff(relation.toPandas(), want) is None
+
+
+def test_scans_with_known_labels_are_not_counted(spark, data_dir, no_broadcast):
+    text = plan_text(jobs.quarantine_rows(spark, f"{data_dir}/sf0.001"))
+    assert "keys=[manifest_id" not in text and text.count("scans.parquet") == 1
