@@ -1,8 +1,9 @@
 """Occurrences reconciled against tickets that arrive as a stream.
 
-The sink starts from the reconciliation with the tickets known at start.
-Each micro-batch of tickets names the orders it can change; their
-occurrence rows are recomputed over all tickets stored so far and replace
+Tickets do not decide which occurrences there are, so these are found and stored
+once.  The sink starts from their reconciliation with the tickets known at start.
+Each micro-batch of tickets names the orders it can change; their stored
+occurrences are reconciled with all tickets so far and replace
 the earlier rows of those orders, so a late ticket removes or re-flags an
 occurrence already emitted.
 """
@@ -10,11 +11,10 @@ occurrence already emitted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from routekit.config import DEFAULT, RouteConfig
-from routekit.operators.tickets import FIELD_EVENT_COLUMNS
+from routekit.operators.tickets import FIELD_EVENT_COLUMNS, reconcile_occurrences, ticket_days
 from routekit.plans.route_plan import RoutePlan
 from routekit.session import scratch_tables, store
 from routekit.sources.store import VersionedTable
@@ -23,8 +23,9 @@ from routekit.streaming import feeds
 from routekit.streaming.aggregates import COMPACT_AFTER
 
 
-def occurrence_rows(plan: RoutePlan) -> DataFrame:
-    return plan.field_events.where(F.col("event_type") == plan.cfg.occurrence_activity).select(*FIELD_EVENT_COLUMNS)
+def occurrence_rows(occurrences: DataFrame, tickets: DataFrame, cfg: RouteConfig) -> DataFrame:
+    """The occurrences that the tickets leave, as rows of the field events."""
+    return reconcile_occurrences(occurrences, ticket_days(tickets, occurrences, cfg)).select(*FIELD_EVENT_COLUMNS)
 
 
 class TicketReconciliationStream:
@@ -33,6 +34,7 @@ class TicketReconciliationStream:
         self.static = static
         self.state_dir = state_dir.rstrip("/")
         self.cfg = cfg
+        self.occurrences = VersionedTable(spark, f"{self.state_dir}/occurrences", cluster_by=("order_id",))
         self.sink = VersionedTable(spark, f"{self.state_dir}/sink", keys=("order_id",))
 
     def tickets(self) -> DataFrame:
@@ -46,9 +48,11 @@ class TicketReconciliationStream:
             return base
 
     def initialise(self) -> None:
-        if not self.sink.exists():
+        if not self.occurrences.exists():
             with scratch_tables(self.spark):
-                self.sink.commit(occurrence_rows(RoutePlan(self.static.replace(tickets=self.tickets()), self.cfg)), "initial")
+                self.occurrences.commit(RoutePlan(self.static, self.cfg).occurrence_events, "initial")
+        if not self.sink.exists():
+            self.sink.commit(occurrence_rows(self.occurrences.read(), self.tickets(), self.cfg), "initial")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         bid = str(batch_id)
@@ -59,8 +63,8 @@ class TicketReconciliationStream:
         rows.write.mode("overwrite").parquet(path)
         with scratch_tables(self.spark):
             orders = store(self.spark.read.parquet(path).select("order_id").distinct(), "orders")
-            inputs = self.static.replace(tickets=self.tickets())
-            self.sink.replace(orders, occurrence_rows(RoutePlan(inputs, self.cfg, orders=orders)), bid)
+            occurrences = store(self.occurrences.read().join(orders, "order_id", "left_semi"), "occurrences")
+            self.sink.replace(orders, occurrence_rows(occurrences, self.tickets(), self.cfg), bid)
         self.sink.compact(COMPACT_AFTER)
         self.sink.release()
 

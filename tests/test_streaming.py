@@ -12,7 +12,7 @@ from routekit.plans import jobs
 from routekit.plans.route_plan import RoutePlan
 from routekit.sources.store import VersionedTable
 from routekit.sources.tables import read_inputs, read_table
-from routekit.streaming import aggregates, route_stream, ticket_stream
+from routekit.streaming import aggregates, feeds, route_stream, ticket_stream
 
 
 def files_of(spark, folder, name, out):
@@ -104,3 +104,15 @@ def test_ticket_reconciliation(spark, data_dir, scratch, stops):
     run_twice(lambda: stream.start(arriving, f"{scratch}/checkpoint"))
     want = jobs.field_events(spark, folder).where("event_type = '25'").toPandas()
     assert compare.diff(stream.result().toPandas()[want.columns], want) is None
+
+
+def test_ticket_batches_do_not_look_for_occurrences_again(spark, data_dir, scratch):
+    """The scans are taken away after the start; tickets still change the occurrences found before."""
+    folder = f"{data_dir}/sf0.001"
+    inputs = read_inputs(spark, folder)
+    stream = ticket_stream.TicketReconciliationStream(spark, inputs.replace(tickets=inputs.tickets.limit(0)), f"{scratch}/state")
+    stream.initialise()
+    stream.static = stream.static.replace(scans=inputs.scans.limit(0))
+    stream.process(feeds.envelope(inputs.tickets, "tickets"), 0)
+    want = jobs.field_events(spark, folder).where("event_type = '25'").toPandas()
+    assert len(want) and compare.diff(stream.result().toPandas()[want.columns], want) is None
