@@ -16,6 +16,7 @@ routes, and the result after all rows equals the batch report over the full tabl
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,15 +43,21 @@ class RouteReportStream:
                  report: Callable[[RoutePlan], DataFrame], cfg: RouteConfig = DEFAULT):
         self.spark, self.static, self.report, self.cfg = spark, static, report, cfg
         folder = state_dir.rstrip("/")
+        self.labels = VersionedTable(spark, f"{folder}/label_orders")
         self.pairs = VersionedTable(spark, f"{folder}/pairs", cluster_by=("order_id",))
         self.manifests = VersionedTable(spark, f"{folder}/manifests", cluster_by=("manifest_id",))
         self.tickets = VersionedTable(spark, f"{folder}/tickets", cluster_by=("order_id",))
         self.sink = VersionedTable(spark, f"{folder}/sink", keys=("route_id",))
 
+    def resolve_labels(self) -> None:
+        """Store which labels stand for which orders, so no batch joins the static tables again; every start does it anew."""
+        orders = M.label_orders(self.static.parcels, self.static.parcel_orders, RoutePlan(self.static, self.cfg).eligible_orders)
+        self.labels.commit(orders, uuid.uuid4().hex)
+        self.labels.release()
+
     def new_pairs(self, scans: DataFrame) -> DataFrame:
-        """The manifest-order pairs of a batch of scans; only parcels with their labels are joined."""
-        parcels = self.static.parcels.join(scans.select("label").distinct(), "label", "left_semi")
-        return M.order_pairs(self.static.replace(scans=scans, parcels=parcels), RoutePlan(self.static, self.cfg).eligible_orders)
+        """The manifest-order pairs of a batch of scans."""
+        return M.once(M.scanned_labels(scans).join(self.labels.read(), "label"), "manifest_id", "order_id", "hub_id", "confirmed")
 
     def touched(self, pairs: DataFrame, manifests: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Routes carrying any of the orders, and the manifest-order relation that their report needs.
@@ -89,6 +96,7 @@ class RouteReportStream:
 
     def start(self, folders: dict[str, str], checkpoint: str, files_per_batch: int | None = 1,
               available_now: bool = True):
+        self.resolve_labels()
         streams = [feeds.envelope(feeds.read_stream(self.spark, folders[n], n, files_per_batch), n)
                    for n in feeds.STREAMED]
         u = streams[0]

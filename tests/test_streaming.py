@@ -116,3 +116,15 @@ def test_ticket_batches_do_not_look_for_occurrences_again(spark, data_dir, scrat
     stream.process(feeds.envelope(inputs.tickets, "tickets"), 0)
     want = jobs.field_events(spark, folder).where("event_type = '25'").toPandas()
     assert len(want) and compare.diff(stream.result().toPandas()[want.columns], want) is None
+
+
+def test_scan_batches_do_not_resolve_labels_again(spark, data_dir, scratch):
+    """The parcels are taken away after the start; scans still find their orders."""
+    inputs = read_inputs(spark, f"{data_dir}/sf0.001")
+    stream = route_stream.RouteReportStream(spark, inputs, f"{scratch}/state", route_stream.live_route_status)
+    stream.resolve_labels()
+    stream.static = inputs.replace(parcels=inputs.parcels.limit(0))
+    for number, name in enumerate(feeds.STREAMED):
+        stream.process(feeds.envelope(getattr(inputs, name), name), number)
+    want = route_stream.live_route_status(RoutePlan(inputs)).toPandas()
+    assert len(want) and compare.diff(stream.result().toPandas()[want.columns], want) is None
