@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,54 +23,73 @@ def delivery_points(deliveries_wide: DataFrame) -> DataFrame:
             .select("hub_id", "manifest_id", "order_id", "lat", "lon").distinct())
 
 
-def _nearest(points: DataFrame, centers: DataFrame) -> DataFrame:
-    """Attach each point's nearest centre of its hub.
+def _nearest(positions: DataFrame, centers: dict[int, np.ndarray]) -> DataFrame:
+    """Attach each position's nearest centre: cluster (its number, from 1), center_lat and center_lon; positions of hubs without centres are left out.
 
-    Centres are gathered per hub into one array row (k per hub) and joined
-    by hub, so each point meets its hub's k centres in a single row and the
-    argmin is an array expression, not a k-fold join.
+    ``centers`` has a (lat, lon) row for each cluster of a hub, NaN where it has none.
     """
-    per_hub = centers.groupBy("hub_id").agg(
-        F.collect_list(F.struct("cluster", F.col("lat").alias("clat"), F.col("lon").alias("clon"))).alias("_c"))
-    scale = F.cos(F.radians(F.col("lat")))
-    dist = F.transform("_c", lambda c: F.struct(
-        (F.pow(c["clat"] - F.col("lat"), 2) + F.pow((c["clon"] - F.col("lon")) * scale, 2)).alias("d"),
-        c["cluster"].alias("cluster")))
-    return (points.join(per_hub, "hub_id")
-            .withColumn("cluster", F.array_min(dist)["cluster"]).drop("_c"))
+    hubs = np.array(sorted(centers), dtype=np.int64)
+    lat, lon = np.stack([centers[h] for h in hubs.tolist()] or [np.empty((0, 2))]).transpose(2, 1, 0)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches if len(hubs) else ():
+            hub = batch.column("hub_id").to_numpy()
+            at = np.minimum(np.searchsorted(hubs, hub), len(hubs) - 1)
+            known = hubs[at] == hub
+            batch, at = batch.filter(pa.array(known)), at[known]
+            own_lat, own_lon = [batch.column(c).to_numpy() for c in ("lat", "lon")]
+            distance = (lat[:, at] - own_lat) ** 2 + ((lon[:, at] - own_lon) * np.cos(np.radians(own_lat))) ** 2
+            nearest = np.where(np.isnan(distance), np.inf, distance).argmin(axis=0)
+            yield (batch.append_column("cluster", pa.array((nearest + 1).astype(np.int32)))
+                   .append_column("center_lat", pa.array(lat[nearest, at])).append_column("center_lon", pa.array(lon[nearest, at])))
+
+    return positions.mapInArrow(work, "hub_id bigint, lat double, lon double, n bigint, cluster int, center_lat double, center_lon double")
 
 
 SETTLED_DEGREES = 1e-6
+# A centre whose deliveries stay the same moves by less than this, as sums are rounded differently.
+ROUNDED_DEGREES = 1e-10
+
+
+def _moved_to(positions: DataFrame, centers: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """The means of the positions nearest to each centre, as the next centres."""
+    means = _nearest(positions, centers).groupBy("hub_id", "cluster").agg(*[F.sum(F.col(c) * F.col("n")) / F.sum("n") for c in ("lat", "lon")])
+    found = {hub: np.full_like(old, np.nan) for hub, old in centers.items()}
+    for hub, cluster, *mean in means.collect():
+        found[hub][cluster - 1] = mean
+    return found
 
 
 def delivery_hotspot_clusters(deliveries_wide: DataFrame, k: int = 6) -> DataFrame:
     """Per order hub, k-means clusters of delivery positions as service areas.
 
-    Lloyd's algorithm on DataFrames: start from the k points of each hub
+    Lloyd's algorithm: start from the k points of each hub
     with the smallest hash of (manifest, order) (deterministic), then
     alternate nearest-centre assignment and per-cluster averaging until no
-    centre moves by more than about a decimetre.  Points are never gathered per hub.  Returns one row per (hub_id, cluster) with the centre, the
+    centre moves by more than about a decimetre.  Deliveries at one position are a
+    single row with their number, and a hub is left alone once all its deliveries
+    stay in their clusters.  Points are never gathered per hub; only the centres, k for
+    each hub, pass between the rounds.  Returns one row per (hub_id, cluster) with the centre, the
     number of deliveries and their mean and maximum distance to the centre.
     """
-    pts = delivery_points(deliveries_wide).checkpoint(eager=True)
+    pts = store(delivery_points(deliveries_wide).where(F.col("hub_id").isNotNull()), "delivery_points")
+    positions = store(pts.groupBy(F.col("hub_id").cast("bigint").alias("hub_id"), "lat", "lon").agg(F.count(F.lit(1)).alias("n")), "positions")
     seeded = pts.withColumn("_h", F.xxhash64("manifest_id", "order_id"))
-    centers = (top_k(seeded, ["hub_id"], [F.col("_h").asc(), F.col("manifest_id"), F.col("order_id")], k,
-                     rank_col="cluster", tiebreak="manifest_id")
-               .select("hub_id", F.col("cluster").cast("int").alias("cluster"), "lat", "lon")).checkpoint(eager=True)
-    moved = True
-    while moved:
-        found = (_nearest(pts, centers).groupBy("hub_id", "cluster")
-                 .agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))).checkpoint(eager=True)
-        before = centers.select("hub_id", "cluster", F.col("lat").alias("old_lat"), F.col("lon").alias("old_lon"))
-        moved = not found.join(before, ["hub_id", "cluster"]).where(
-            f"greatest(abs(lat - old_lat), abs(lon - old_lon)) > {SETTLED_DEGREES}").isEmpty()
-        centers = found
-    assigned = _nearest(pts, centers)
-    c = centers.select("hub_id", "cluster", F.col("lat").alias("center_lat"), F.col("lon").alias("center_lon"))
-    d = assigned.join(c, ["hub_id", "cluster"]).withColumn(
+    seeds = top_k(seeded, ["hub_id"], [F.col("_h").asc(), F.col("manifest_id"), F.col("order_id")], k, rank_col="cluster", tiebreak="manifest_id")
+    centers: dict[int, np.ndarray] = {}
+    for hub, cluster, lat, lon in seeds.select("hub_id", "cluster", "lat", "lon").collect():
+        centers.setdefault(hub, np.full((k, 2), np.nan))[cluster - 1] = lat, lon
+    moving, settled = centers, not centers
+    while not settled:
+        found = _moved_to(positions, moving)
+        moves = {hub: np.nanmax(np.abs(new - moving[hub]), initial=0.0) for hub, new in found.items()}
+        centers = centers | found
+        moving = {hub: found[hub] for hub, move in moves.items() if move > ROUNDED_DEGREES}
+        settled = max(moves.values()) <= SETTLED_DEGREES
+    d = _nearest(positions, centers).withColumn(
         "_d", haversine_m(F.col("lat"), F.col("lon"), F.col("center_lat"), F.col("center_lon")))
-    return d.groupBy("hub_id", "cluster", "center_lat", "center_lon").agg(
-        F.count(F.lit(1)).alias("deliveries"), F.avg("_d").alias("mean_distance_m"), F.max("_d").alias("max_distance_m"))
+    return d.groupBy(F.col("hub_id").cast(pts.schema["hub_id"].dataType).alias("hub_id"), "cluster", "center_lat", "center_lon").agg(
+        F.sum("n").alias("deliveries"), (F.sum(F.col("_d") * F.col("n")) / F.sum("n")).alias("mean_distance_m"), F.max("_d").alias("max_distance_m"))
 
 
 FOLDS = 5

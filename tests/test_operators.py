@@ -139,6 +139,30 @@ def test_hotspot_clusters_match_numpy_lloyd(spark):
         assert got[got.hub_id == h].deliveries.sum() == 120
 
 
+def test_hotspot_clusters_assign_each_position_once_until_its_hub_settles(spark, monkeypatch):
+    from routekit.operators import models
+
+    rnd = random.Random(6)
+    # Hub 1 delivers at two places only, hub 2 all over a town; five orders at every position.
+    places = [(1, -23.0, -46.0), (1, -23.3, -46.4)] + [(2, rnd.uniform(-23, -22), rnd.uniform(-47, -46)) for _ in range(60)]
+    rows = [(h, f"M{i}", 5 * i + j, lat, lon) for i, (h, lat, lon) in enumerate(places) for j in range(5)]
+    df = spark.createDataFrame(rows, "hub_id long, manifest_id string, order_id long, lat double, lon double")
+    seen, nearest = [], models._nearest
+    monkeypatch.setattr(models, "_nearest", lambda positions, centers: seen.append((positions.count(), set(centers))) or nearest(positions, centers))
+    got = models.delivery_hotspot_clusters(df, k=2).toPandas()
+    assert {n for n, _ in seen} == {len(places)}
+    *rounds, last = [hubs for _, hubs in seen]
+    assert rounds[0] == last == {1, 2} and rounds[-1] == {2}
+    assert got.groupby("hub_id").deliveries.sum().to_dict() == {1: 10, 2: 300}
+
+
+def test_hotspot_clusters_of_no_deliveries(spark):
+    from routekit.operators.models import delivery_hotspot_clusters
+
+    nowhere = spark.createDataFrame([(1, "M1", 1, 0.0, 0.0)], "hub_id long, manifest_id string, order_id long, lat double, lon double")
+    assert delivery_hotspot_clusters(nowhere).count() == 0
+
+
 def test_approx_distinct_within_tolerance(spark, data_dir):
     from compare import duck_over
     from routekit.plans import jobs
