@@ -93,27 +93,42 @@ def count_words(texts: DataFrame, size: ModelSize) -> DataFrame:
             .groupBy("word", "shared").agg(F.sum("n").alias("n")))
 
 
+END = b" "  # stands for the end of a text; no word holds white space
+
+
+def _token_places(texts: list[list[bytes]], context: int) -> np.ndarray:
+    """Places of all tokens in a row of texts, each with ``context`` ends before it and one after it; the last is a token too."""
+    lengths = np.array([len(words) + context + 1 for words in texts])
+    token = np.ones(lengths.sum(), dtype=bool)
+    token[((np.cumsum(lengths) - lengths)[:, None] + np.arange(context)).ravel()] = False
+    return np.flatnonzero(token)
+
+
 class _Codes(dict):
     """Entry and count of a word in one number; words without an entry of their own are worked out once and remembered for a while."""
 
     def __init__(self, frequent: list[bytes], lookup: dict[bytes, int], entries: int, size: ModelSize):
         self.lookup, self.entries, self.size = lookup, entries, size
         self.first_shared = entries - size.shared - 1
-        self.frequent = {w: lookup.get(w, 0) * entries + i for i, w in enumerate(frequent)}
+        self.frequent = {w: lookup.get(w, 0) * entries + i for i, w in enumerate(frequent)} | {END: entries - 1}
         super().__init__(self.frequent)
 
     def __missing__(self, word: bytes) -> int:
         self[word] = found = self.lookup.get(word, 0) * self.entries + self.first_shared + _shared_entry(word, self.size)
         return found
 
+    def forget(self) -> None:
+        """Drop the remembered words once they are many."""
+        if len(self) > self.size.counted_words:
+            self.clear()
+            self.update(self.frequent)
+
     def read(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The texts' entries in one row, the counts of their words, and the places of all tokens in that row.
 
         Before each text stand as many ends as a context has words, and one more follows it.
         """
-        if len(self) > self.size.counted_words:
-            self.clear()
-            self.update(self.frequent)
+        self.forget()
         end, before = self.entries - 1, self.size.context
         line: list[int] = []
         for words in texts:
@@ -121,15 +136,21 @@ class _Codes(dict):
             line.extend(map(self.__getitem__, words))
             line.append(end)
         counts, entries = np.divmod(np.array(line, dtype=np.int64), self.entries)
-        lengths = np.array([len(words) + before + 1 for words in texts])
-        token = np.ones(len(line), dtype=bool)
-        token[((np.cumsum(lengths) - lengths)[:, None] + np.arange(before)).ravel()] = False
-        return entries, counts, np.flatnonzero(token)
+        return entries, counts, _token_places(texts, before)
 
+    def windows(self, texts: list[list[bytes]], first: int, stride: int) -> np.ndarray:
+        """One row for every ``stride``-th token from ``first`` on: its entry, then those before it, the nearest first.
 
-def windows(entries: np.ndarray, places: np.ndarray, context: int) -> np.ndarray:
-    """One row per place: its entry, then those before it, the nearest first."""
-    return entries[places[:, None] - np.arange(context + 1)]
+        Only words in these rows are looked up.
+        """
+        self.forget()
+        context, line = self.size.context, []
+        for words in texts:
+            line.extend([END] * context)
+            line.extend(words)
+            line.append(END)
+        near = _token_places(texts, context)[first::stride, None] - np.arange(context + 1)
+        return np.array([self[line[i]] for i in near.ravel().tolist()], dtype=np.int64).reshape(near.shape) % self.entries
 
 
 def draw_places(texts: DataFrame, frequent: list[bytes], entries: int, stride: int, size: ModelSize) -> np.ndarray:
@@ -139,15 +160,20 @@ def draw_places(texts: DataFrame, frequent: list[bytes], entries: int, stride: i
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, next_place = _Codes(known.value, {}, entries, size), stride // 2
         for batch in chunks(batches):
-            line, _, places = codes.read([words_of(t) for t in batch.column("text").to_pylist()])
-            drawn = windows(line, places[next_place::stride], size.context).astype("<i4")
-            next_place = (next_place - len(places)) % stride if next_place < len(places) else next_place - len(places)
+            found = [words_of(t) for t in batch.column("text").to_pylist()]
+            drawn, tokens = codes.windows(found, next_place, stride).astype("<i4"), sum(map(len, found)) + len(found)
+            next_place = (next_place - tokens) % stride if next_place < tokens else next_place - tokens
             yield pa.RecordBatch.from_pydict({"windows": pa.array([drawn.tobytes()], pa.binary())})
 
     found = texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(work, "windows binary").collect()
     return np.frombuffer(b"".join(r.windows for r in found), dtype="<i4").reshape(-1, size.context + 1)
 
 
+def _blocks(n: int, rows: int = 1024) -> Iterator[slice]:
+    """Parts of ``n`` rows whose scores over all classes stay in the processor's cache."""
+    return (slice(start, start + rows) for start in range(0, n, rows))
+
+
 def _groups(classes: np.ndarray, side: int) -> Iterator[tuple[int, slice]]:
     """The part of each class in a sorted array of classes."""
     cuts = np.searchsorted(classes, np.arange(side + 1))
@@ -192,7 +218,7 @@ class Model:
             near = np.take(self.before, line[first:part.max() + 1], axis=0)
             expected[:, :-1] = self.expected(near)[part - part.min()]
             group, word = np.divmod(line[part], side)
-            total = _log_share(expected @ groups, group)
+            total = np.concatenate([_log_share(expected[rows] @ groups, group[rows]) for rows in _blocks(len(part))])
             for c, rows in _groups(group, side):
                 total[rows] += _log_share(expected[rows] @ words[c], word[rows])
             found[start + order] = total

@@ -123,6 +123,18 @@ def test_language_model_learns_word_order(spark):
     assert sum(r.score for r in found) > 0.7 * sum(r.base_score for r in found)
 
 
+def test_drawn_windows_look_up_no_other_words():
+    size = language_model.ModelSize(context=2, shared=4)
+    texts = [[b"a", b"b", b"c", b"d"], [], [b"e", b"a"]]
+    codes = language_model._Codes([b"a", b"b"], {}, 9, size)
+    row, _, places = codes.read(texts)
+    codes = language_model._Codes([b"a", b"b"], {}, 9, size)
+    # The second token and the fifth after it: b in the first text, e in the last.
+    drawn = codes.windows(texts, 1, 5)
+    assert drawn.tolist() == [row[[p, p - 1, p - 2]].tolist() for p in places[1::5]] == [[1, 0, 8], [codes[b"e"], 8, 8]]
+    assert b"c" not in codes and b"d" not in codes
+
+
 def test_language_model_on_odd_rows(odd_documents):
     import math
 
